@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "flowlens", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the analyses expect.
 
     UTC session time zone (every bucket is a UTC minute, hour or day), AQE on so
@@ -21,10 +21,12 @@ def build_session(master: str = "local[*]", app: str = "flowlens", shuffle_parti
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in (extra or {}).items():
