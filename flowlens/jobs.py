@@ -16,8 +16,13 @@ from flowlens.plans import attacks
 from flowlens.plans import catalog
 from flowlens.plans import cgnat
 from flowlens.plans import health
+from flowlens.plans import ingest
+from flowlens.plans import operations
 from flowlens.plans import overview
+from flowlens.session import run_dir
 from flowlens.sources.tables import load_flows, load_table
+from flowlens.streaming import ingest as stream_ingest
+from flowlens.streaming import metrics as stream_metrics
 
 AS_OF = "2024-01-08 00:00:00"
 # Shared (CGNAT) gateway addresses of the bundled network.
@@ -324,3 +329,149 @@ def cgnat_attacks(spark, tables_dir):
 
 def cgnat_top_consumers(spark, tables_dir):
     return cgnat.cgnat_top_consumers(_flows(spark, tables_dir), CGNAT_GATEWAYS, AS_OF)
+
+
+# Ingest ----------------------------------------------------------------------------
+
+def _messages(spark, tables_dir):
+    return load_table(spark, tables_dir, "flow_messages")
+
+
+def parse_flow_messages(spark, tables_dir):
+    """Decoded flow rows, produced by the streaming decode job (accepted table)."""
+    run = stream_ingest.run_parse(spark, tables_dir)
+    return spark.read.parquet(f"{run.base}/accepted").drop("batch_id")
+
+
+def quarantine_bad_messages(spark, tables_dir):
+    """Rejected messages with their reason, produced by the streaming decode job."""
+    run = stream_ingest.run_parse(spark, tables_dir)
+    return spark.read.parquet(f"{run.base}/quarantine").drop("batch_id")
+
+
+def dedup_replayed_messages(spark, tables_dir):
+    return stream_ingest.run_dedup(spark, tables_dir)
+
+
+def enrich_geo_asn(spark, tables_dir):
+    return ingest.enrich_geo_asn(_messages(spark, tables_dir), _dim(spark, tables_dir, "geo_prefixes"))
+
+
+def enrich_interfaces(spark, tables_dir):
+    return ingest.enrich_interfaces(_messages(spark, tables_dir), _dim(spark, tables_dir, "interfaces"))
+
+
+def classify_exporters(spark, tables_dir):
+    return ingest.classify_exporters(_flows(spark, tables_dir), _dim(spark, tables_dir, "exporter_rules"))
+
+
+def ingest_flow_stream(spark, tables_dir):
+    """The whole streaming ingest job; returns the flow table it wrote."""
+    run = stream_ingest.run_ingest(spark, tables_dir)
+    return spark.read.parquet(f"{run.base}/flows").drop("flow_date")
+
+
+def late_flow_watermark(spark, tables_dir):
+    return stream_ingest.run_late_watermark(spark, tables_dir)
+
+
+# Operations ------------------------------------------------------------------------
+
+def export_flows_json(spark, tables_dir):
+    """Export records; also written as gzip JSON-lines text to a run folder."""
+    records = operations.export_records(_flows(spark, tables_dir))
+    operations.write_json_export(records, f"{run_dir(spark, 'export_flows_json')}/json")
+    return records
+
+
+def exporter_freshness(spark, tables_dir):
+    return operations.exporter_freshness(_flows(spark, tables_dir), AS_OF)
+
+
+def enrichment_coverage(spark, tables_dir):
+    return operations.enrichment_coverage(_flows(spark, tables_dir), AS_OF)
+
+
+def _stored_copy(spark, tables_dir, name):
+    """A date-partitioned copy of the flow table in a fresh run folder."""
+    path = f"{run_dir(spark, name)}/flow_records"
+    operations.store_flows(_flows(spark, tables_dir), path)
+    return path
+
+
+def apply_retention(spark, tables_dir):
+    """Retention applied to a date-partitioned copy of the flow table (the input stays untouched)."""
+    return operations.apply_retention(spark, _stored_copy(spark, tables_dir, "apply_retention"), AS_OF, days=7)
+
+
+def hourly_rollup(spark, tables_dir):
+    rollup = operations.hourly_rollup(_flows(spark, tables_dir))
+    path = f"{run_dir(spark, 'hourly_rollup')}/rollup"
+    operations.write_rollup(rollup, path)
+    return spark.read.parquet(path).select(*operations.HOURLY_ROLLUP_COLUMNS)
+
+
+def rollup_daily_sources(spark, tables_dir):
+    """Daily sources per AS merged from the stored hourly rollup's sketches."""
+    path = f"{run_dir(spark, 'rollup_daily_sources')}/rollup"
+    operations.write_rollup(operations.hourly_rollup(_flows(spark, tables_dir)), path)
+    return operations.daily_sources_from_rollup(spark.read.parquet(path))
+
+
+def table_size(spark, tables_dir):
+    return operations.table_size(_flows(spark, tables_dir))
+
+
+def partition_stats(spark, tables_dir):
+    """Per-date rows and bytes of the date-partitioned flow table."""
+    return operations.partition_stats(spark.read.parquet(_stored_copy(spark, tables_dir, "partition_stats")))
+
+
+def sampled_volume_estimate(spark, tables_dir):
+    return operations.sampled_volume_estimate(_flows(spark, tables_dir))
+
+
+def flow_counts(spark, tables_dir):
+    return operations.flow_counts(_flows(spark, tables_dir), AS_OF)
+
+
+def latest_flows(spark, tables_dir):
+    return operations.latest_flows(_flows(spark, tables_dir))
+
+
+def ops_stats(spark, tables_dir):
+    return operations.ops_stats(_flows(spark, tables_dir), AS_OF)
+
+
+# Streaming metrics and detectors ---------------------------------------------------
+
+def stream_realtime_5m(spark, tables_dir):
+    return stream_metrics.run_realtime_5m(spark, tables_dir)
+
+
+def stream_top_talkers_minute(spark, tables_dir):
+    return stream_metrics.run_top_talkers_minute(spark, tables_dir)
+
+
+def stream_top_protocols_minute(spark, tables_dir):
+    return stream_metrics.run_top_protocols_minute(spark, tables_dir)
+
+
+def stream_top_asn_minute(spark, tables_dir):
+    return stream_metrics.run_top_asn_minute(spark, tables_dir)
+
+
+def stream_ddos_15m(spark, tables_dir):
+    return stream_metrics.run_ddos_15m(spark, tables_dir)
+
+
+def stream_port_scan_1h(spark, tables_dir):
+    return stream_metrics.run_port_scan_1h(spark, tables_dir)
+
+
+def stream_brute_sessions(spark, tables_dir):
+    return stream_metrics.run_brute_sessions(spark, tables_dir)
+
+
+def stream_rate_drop(spark, tables_dir):
+    return stream_metrics.run_rate_drop(spark, tables_dir)
