@@ -185,3 +185,58 @@ def run_rate_drop(spark: SparkSession, tables_dir: str, lookback: int = 10, drop
     alerts = rate_drop_alerts(spark.read.parquet(counts_path), lookback, drop)
     alerts.write.mode("overwrite").parquet(run.output)
     return spark.read.parquet(run.output)
+
+
+# Reference SQL (DuckDB, over the stored tables) of the final results these jobs reach
+# at the end of a bounded run.
+
+STREAM_REALTIME_5M_SQL = """
+WITH r AS (SELECT floor(epoch(TimeReceived) / 30) * 30 AS s, Bytes, Packets FROM flow_records),
+w AS (SELECT s - k * 30 AS ws, Bytes, Packets FROM r, range(0, 10) t(k))
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 300) AS window_end, count(*)::BIGINT AS flows,
+       sum(Bytes)::BIGINT AS bytes, sum(Packets)::BIGINT AS packets
+FROM w GROUP BY ws
+"""
+
+STREAM_TOP_PROTOCOLS_MINUTE_SQL = """
+SELECT date_trunc('minute', timezone('UTC', TimeReceived)) AS minute, Proto, sum(Bytes)::BIGINT AS bytes,
+       count(*)::BIGINT AS flows
+FROM flow_records GROUP BY 1, 2
+"""
+
+
+def _top_minute_sql(key: str, where: str = "TRUE", k: int = 10) -> str:
+    return f"""
+WITH m AS (SELECT date_trunc('minute', timezone('UTC', TimeReceived)) AS minute, {key}, sum(Bytes)::BIGINT AS bytes,
+                  count(*)::BIGINT AS flows
+           FROM flow_records WHERE {where} GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY minute ORDER BY bytes DESC, {key}) AS rank FROM m)
+SELECT minute, rank::INTEGER AS rank, {key}, bytes, flows FROM r WHERE rank <= {k}
+"""
+
+
+STREAM_TOP_TALKERS_MINUTE_SQL = _top_minute_sql("SrcAddr")
+STREAM_TOP_ASN_MINUTE_SQL = _top_minute_sql("SrcAS", "SrcAS > 0")
+
+STREAM_BRUTE_SESSIONS_SQL = f"""
+WITH r AS (SELECT SrcAddr, DstAddr, DstPort, TimeReceived AS t, Bytes FROM flow_records
+           WHERE DstPort IN ({", ".join(str(p) for p in BRUTE_FORCE_PORTS)})),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER w < INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS brk
+      FROM r WINDOW w AS (PARTITION BY SrcAddr, DstAddr, DstPort ORDER BY t)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY SrcAddr, DstAddr, DstPort ORDER BY t, brk DESC
+                               ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT SrcAddr, DstAddr, DstPort, min(t) AS session_start, max(t) + INTERVAL 10 MINUTE AS session_end,
+       count(*)::BIGINT AS attempts, sum(Bytes)::BIGINT AS bytes
+FROM s GROUP BY SrcAddr, DstAddr, DstPort, sid HAVING count(*) > 50
+"""
+
+STREAM_RATE_DROP_SQL = """
+WITH c AS (SELECT date_trunc('minute', timezone('UTC', TimeReceived)) AS minute, count(*) AS flows
+           FROM flow_records GROUP BY 1),
+span AS (SELECT min(minute) AS lo, max(minute) AS hi FROM c),
+every AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM span),
+f AS (SELECT e.minute, coalesce(c.flows, 0) AS flows FROM every e LEFT JOIN c USING (minute)),
+b AS (SELECT minute, flows, avg(flows) OVER w AS baseline, count(*) OVER w AS n
+      FROM f WINDOW w AS (ORDER BY minute ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT minute, flows::BIGINT AS flows, baseline FROM b WHERE n = 10 AND flows < 0.5 * baseline
+"""
