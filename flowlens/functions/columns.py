@@ -94,7 +94,7 @@ BYTE_UNITS = ["B", "KB", "MB", "GB", "TB"]
 def format_bytes(c: Column | str) -> Column:
     """'0 B', '1023.00 B', '1.00 KB', ... up to TB (larger values stay in TB)."""
     v = col(c).cast("double")
-    idx = F.least(F.greatest(F.floor(F.log(F.lit(1024.0), v)), F.lit(0)), F.lit(len(BYTE_UNITS) - 1)).cast("int")
+    idx = F.least(F.greatest(F.floor(F.log(1024.0, v)), F.lit(0)), F.lit(len(BYTE_UNITS) - 1)).cast("int")
     unit = F.element_at(F.array(*[F.lit(u) for u in BYTE_UNITS]), idx + 1)
     scaled = v / F.pow(F.lit(1024.0), idx)
     return F.when(v.isNull(), F.lit(None)).when(v <= 0, F.lit("0 B")).otherwise(

@@ -23,6 +23,7 @@ from flowlens.session import run_dir
 from flowlens.sources.tables import load_flows, load_table
 from flowlens.streaming import ingest as stream_ingest
 from flowlens.streaming import metrics as stream_metrics
+from flowlens.streaming import refresh
 
 AS_OF = "2024-01-08 00:00:00"
 # Shared (CGNAT) gateway addresses of the bundled network.
@@ -475,3 +476,72 @@ def stream_brute_sessions(spark, tables_dir):
 
 def stream_rate_drop(spark, tables_dir):
     return stream_metrics.run_rate_drop(spark, tables_dir)
+
+
+# Dashboard refresh -----------------------------------------------------------------
+
+def dashboard_pages(spark, tables_dir):
+    """Every page's analyses as functions of (stored flows, as_of)."""
+    protocols = _dim(spark, tables_dir, "protocol_names")
+    services = _dim(spark, tables_dir, "service_ports")
+    names = _dim(spark, tables_dir, "asn_names")
+    gw = CGNAT_GATEWAYS
+    return {
+        "overview": {
+            "general_stats": overview.general_stats,
+            "geo_share": overview.geo_share,
+            "top_protocols": lambda f, t: overview.top_protocols(f, protocols, t),
+            "top_port_services": lambda f, t: overview.top_port_services(f, services, t),
+            "suspicious_flows": overview.suspicious_flows,
+            "traffic_timeline": overview.traffic_timeline,
+            "active_ips": lambda f, t: overview.active_ips(f, names, t),
+            "quic_stats": overview.quic_stats,
+            "quic_pairs": lambda f, t: overview.quic_pairs(f, names, t),
+            "top_talkers": overview.top_talkers,
+        },
+        "attacks": {
+            "attack_summary": attacks.attack_summary,
+            "ddos_pairs": attacks.ddos_pairs,
+            "port_scan_detect": attacks.port_scan_detect,
+            "brute_force_detect": attacks.brute_force_detect,
+            "flood_detect": attacks.flood_detect,
+            "traffic_spikes": attacks.traffic_spikes,
+            "own_asn_attacks": lambda f, t: attacks.own_asn_attacks(f, OWN_ASN, t),
+            "attack_timeline": attacks.attack_timeline,
+            "attack_alerts": lambda f, t: attacks.attack_alerts(f, t, own_asn=OWN_ASN),
+        },
+        "health": {
+            "traffic_asymmetry": health.traffic_asymmetry,
+            "blackhole_destinations": health.blackhole_destinations,
+            "fragmentation_pairs": health.fragmentation_pairs,
+            "destination_concentration": health.destination_concentration,
+            "interface_load": health.interface_load,
+            "connection_failures": health.connection_failures,
+            "anomalous_ports": health.anomalous_ports,
+            "asn_problems": lambda f, t: health.asn_problems(f, names, t),
+            "problem_timeline": health.problem_timeline,
+            "health_status": health.health_status,
+        },
+        "asn": {
+            "asn_summary": asn_page.asn_summary,
+            "asn_top10": asn_page.asn_top10,
+            "asn_detail": lambda f, t: asn_page.asn_detail(f, names, t),
+            "asn_suspicious": lambda f, t: asn_page.asn_suspicious(f, names, t),
+            "asn_top5_timeline": asn_page.asn_top5_timeline,
+            "asn_by_country": asn_page.asn_by_country,
+            "asn_top_ips": lambda f, t: asn_page.asn_top_ips(f, names, t),
+        },
+        "cgnat": {
+            "cgnat_summary": lambda f, t: cgnat.cgnat_summary(f, gw, t),
+            "cgnat_range_activity": lambda f, t: cgnat.cgnat_range_activity(f, gw, t),
+            "cgnat_port_scan": lambda f, t: cgnat.cgnat_port_scan(f, gw, t),
+            "cgnat_attacks": lambda f, t: cgnat.cgnat_attacks(f, gw, t),
+            "cgnat_top_consumers": lambda f, t: cgnat.cgnat_top_consumers(f, gw, t),
+        },
+    }
+
+
+def page_refresh_cycle(spark, tables_dir):
+    """One refresh of every dashboard page at the newest stored flow time; returns the
+    per-analysis cycle summary (page, analysis, rows, seconds)."""
+    return refresh.run_refresh_cycle(spark, tables_dir, dashboard_pages(spark, tables_dir))

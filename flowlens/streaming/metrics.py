@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.topk_groups import top_k_per_group
 from flowlens.plans.attacks import BRUTE_FORCE_PORTS
 from flowlens.sources.tables import read_flow_stream
-from flowlens.streaming.runner import BoundedRun, batch_sink, before_end, file_sink, write_batch
+from flowlens.streaming.runner import BoundedRun, batch_sink, before_end, file_sink, keep_marker, write_batch
 
 LATENESS = "6 hours"
 # HLL sketch size (2^12 registers, ~1.6 % error; exact-ish list mode for small groups).
@@ -74,7 +74,7 @@ def brute_sessions_stream(flows: DataFrame, ports: Sequence[int] = BRUTE_FORCE_P
                           min_attempts: int = 50) -> DataFrame:
     """Activity sessions per (source, target, service port): rows closer than ``gap``
     belong to one session; sessions with more than ``min_attempts`` rows."""
-    rows = flows.filter(F.col("DstPort").isin(list(ports)))
+    rows = flows.filter(keep_marker(F.col("DstPort").isin(list(ports))))
     agg = rows.groupBy("SrcAddr", "DstAddr", "DstPort", F.session_window("TimeReceived", gap)).agg(
         F.count(F.lit(1)).alias("attempts"), F.sum("Bytes").alias("bytes"))
     return agg.filter(F.col("attempts") > min_attempts).select(
@@ -158,7 +158,7 @@ def _run_top_minute(spark, tables_dir, name, key, k, prefilter=None, run=None) -
     def start(r):
         s = _flow_source(spark, tables_dir, r, LATENESS)
         if prefilter is not None:
-            s = s.filter(prefilter)
+            s = s.filter(keep_marker(prefilter))
         return batch_sink(minute_totals_stream(s, key), r, handle)
 
     run.run(start)

@@ -35,6 +35,16 @@ def before_end(time_col: str) -> Column:
     return F.col(time_col) < F.lit(END_OF_INPUT)
 
 
+def keep_marker(cond: Column, time_col: str = "TimeReceived") -> Column:
+    """``cond`` as a filter that lets the end-of-input marker through.
+
+    A filter on other columns would be pushed below the watermark operator and drop
+    the marker before the watermark sees it; tying the predicate to the event-time
+    column keeps it above.  Real rows are filtered by ``cond`` alone.
+    """
+    return F.when(before_end(time_col), cond).otherwise(F.lit(True))
+
+
 def _marker_schema(time_col: str) -> T.StructType:
     return T.StructType([T.StructField(time_col, T.TimestampType())])
 

@@ -1,5 +1,6 @@
 """Compare a Spark result with the result of reference SQL run by DuckDB."""
 
+import datetime
 import math
 import os
 
@@ -29,8 +30,11 @@ def _cell(v):
         return float(v)
     if hasattr(v, "item"):
         return v.item()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return v.isoformat()
+    if isinstance(v, datetime.date):
+        # DuckDB dates reach pandas as midnight timestamps.
+        return datetime.datetime.combine(v, datetime.time()).isoformat()
     return v
 
 
