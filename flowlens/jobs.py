@@ -401,8 +401,10 @@ def _stored_copy(spark, tables_dir, name):
 
 
 def apply_retention(spark, tables_dir):
-    """Retention applied to a date-partitioned copy of the flow table (the input stays untouched)."""
-    return operations.apply_retention(spark, _stored_copy(spark, tables_dir, "apply_retention"), AS_OF, days=7)
+    """Retention of the date-partitioned flow table: the retained version is written to
+    a new run folder and the per-date report is returned."""
+    stored = _stored_copy(spark, tables_dir, "apply_retention")
+    return operations.apply_retention(spark, stored, f"{stored}_retained", AS_OF, days=7)
 
 
 def hourly_rollup(spark, tables_dir):

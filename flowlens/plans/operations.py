@@ -215,41 +215,21 @@ def store_flows(flows: DataFrame, path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("flow_date").parquet(path))
 
 
-def apply_retention(spark, table_path: str, as_of=None, days: int = 7) -> DataFrame:
-    """Rewrite a date-partitioned flow table without rows older than ``as_of - days``.
+def apply_retention(spark, table_path: str, output_path: str, as_of=None, days: int = 7) -> DataFrame:
+    """Write the retained version of a flow table: rows with ``TimeReceived >= as_of - days``.
 
-    Only partitions that hold expired rows are touched: partitions that keep some rows
-    are rewritten with dynamic partition overwrite, partitions left empty are deleted.
-    Returns the per-date report (computed before the rewrite and materialised).
+    The kept rows go to ``output_path`` (a new folder), partitioned by UTC date, so a
+    date whose rows all expired has no partition at all; the table at ``table_path``
+    is only read, and readers move to the new version once it is complete.  Returns
+    the per-date report (rows before and after), computed from the same read.
     """
-    table = spark.read.parquet(table_path)
-    report = retention_report(table, as_of, days).orderBy("flow_date")
-    rows = report.collect()
     moment = as_instant(as_of)
     from datetime import timedelta
     cutoff = instant_lit(moment - timedelta(days=days)) if moment else F.current_timestamp() - F.expr(
         f"INTERVAL {days} DAYS")
-    touched = [r["flow_date"] for r in rows if r["rows_after"] < r["rows_before"]]
-    emptied = [r["flow_date"] for r in rows if r["rows_after"] == 0]
-    partial = [d for d in touched if d not in emptied]
-    if partial:
-        kept = table.filter(F.col("flow_date").isin(partial) & (F.col("TimeReceived") >= cutoff))
-        staged = f"{table_path.rstrip('/')}/_retention_staging"
-        kept.write.mode("overwrite").partitionBy("flow_date").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("flow_date").parquet(table_path))
-        _delete_path(spark, staged)
-    for day in emptied:
-        _delete_path(spark, f"{table_path.rstrip('/')}/flow_date={day.isoformat()}")
-    return spark.createDataFrame(rows, report.schema)
-
-
-def _delete_path(spark, path: str) -> None:
-    """Delete a folder this module created (staging) or an emptied partition of the table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    table = spark.read.parquet(table_path)
+    store_flows(table.filter(F.col("TimeReceived") >= cutoff), output_path, mode="errorifexists")
+    return retention_report(table, as_of, days).orderBy("flow_date")
 
 
 # Rollups ------------------------------------------------------------------------

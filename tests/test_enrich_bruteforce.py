@@ -63,3 +63,14 @@ def test_interfaces_match_bruteforce(spark, small_dir):
         assert r["ExporterName"] in names.get(m["ExporterAddress"], {""})
         assert (r["InIfName"], r["InIfBoundary"]) == lookup(m["ExporterAddress"], m["InIf"])
         assert (r["OutIfName"], r["OutIfBoundary"]) == lookup(m["ExporterAddress"], m["OutIf"])
+
+
+def test_ingest_keeps_deduplicated_accepted_messages(spark, small_dir):
+    kept = {r["msg_id"] for r in jobs.dedup_replayed_messages(spark, small_dir).select("msg_id").collect()}
+    accepted = {r["msg_id"]: r for r in jobs.parse_flow_messages(spark, small_dir).collect()}
+    table = {r["msg_id"]: r for r in jobs.ingest_flow_stream(spark, small_dir).collect()}
+    assert set(table) == kept & set(accepted)
+    geo = {r["msg_id"]: r for r in jobs.enrich_geo_asn(spark, small_dir).collect()}
+    for msg_id, r in table.items():
+        assert r["SrcAddr"] == accepted[msg_id]["SrcAddr"]
+        assert (r["SrcCountry"], r["DstAS"]) == (geo[msg_id]["SrcCountry"], geo[msg_id]["DstAS"])
