@@ -20,7 +20,7 @@ from flowlens.plans import ingest
 from flowlens.plans import operations
 from flowlens.plans import overview
 from flowlens.session import run_dir
-from flowlens.sources.tables import load_flows, load_table
+from flowlens.sources.tables import load_flows, load_table, table_path
 from flowlens.streaming import ingest as stream_ingest
 from flowlens.streaming import metrics as stream_metrics
 from flowlens.streaming import refresh
@@ -393,18 +393,22 @@ def enrichment_coverage(spark, tables_dir):
     return operations.enrichment_coverage(_flows(spark, tables_dir), AS_OF)
 
 
-def _stored_copy(spark, tables_dir, name):
-    """A date-partitioned copy of the flow table in a fresh run folder."""
-    path = f"{run_dir(spark, name)}/flow_records"
-    operations.store_flows(_flows(spark, tables_dir), path)
-    return path
+def _partitioned_flows(spark, tables_dir, name):
+    """Path of the date-partitioned flow table.  A stored table is used as it is; a
+    single unpartitioned file is first stored partitioned in a fresh run folder."""
+    path = table_path(tables_dir, "flow_records")
+    if "flow_date" in spark.read.parquet(path).columns:
+        return path
+    copy = f"{run_dir(spark, name)}/flow_records"
+    operations.store_flows(_flows(spark, tables_dir), copy)
+    return copy
 
 
 def apply_retention(spark, tables_dir):
     """Retention of the date-partitioned flow table: the retained version is written to
     a new run folder and the per-date report is returned."""
-    stored = _stored_copy(spark, tables_dir, "apply_retention")
-    return operations.apply_retention(spark, stored, f"{stored}_retained", AS_OF, days=7)
+    stored = _partitioned_flows(spark, tables_dir, "apply_retention")
+    return operations.apply_retention(spark, stored, f"{run_dir(spark, 'apply_retention')}/retained", AS_OF, days=7)
 
 
 def hourly_rollup(spark, tables_dir):
@@ -427,7 +431,7 @@ def table_size(spark, tables_dir):
 
 def partition_stats(spark, tables_dir):
     """Per-date rows and bytes of the date-partitioned flow table."""
-    return operations.partition_stats(spark.read.parquet(_stored_copy(spark, tables_dir, "partition_stats")))
+    return operations.partition_stats(spark.read.parquet(_partitioned_flows(spark, tables_dir, "partition_stats")))
 
 
 def sampled_volume_estimate(spark, tables_dir):
