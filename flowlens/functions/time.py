@@ -45,7 +45,7 @@ def in_window(df: DataFrame, as_of: str | datetime | None, *, days: float = 0, h
         start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(length.total_seconds()))
         out = df.filter((F.col(column) > start) & (F.col(column) <= end))
         if "flow_date" in df.columns:
-            out = out.filter(F.col("flow_date") >= F.to_date(start))
+            out = out.filter(F.col("flow_date") >= utc_date(start))
         return out
     start_m = moment - length
     out = df.filter((F.col(column) > instant_lit(start_m)) & (F.col(column) <= instant_lit(moment)))
@@ -103,6 +103,12 @@ def hour_of_day(col: Column | str, tz: str = "UTC") -> Column:
     return F.pmod(F.floor(secs / F.lit(3600)), F.lit(24)).cast("int")
 
 
+def utc_text(col: Column | str, pattern: str) -> Column:
+    """The instant formatted as UTC wall-clock text, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """(end - start) in minutes as a double."""
     s = F.col(start) if isinstance(start, str) else start

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import labelled, ladder, round_half_up, severity_by
-from flowlens.functions.time import in_window, minutes_between, utc_hour
+from flowlens.functions.time import in_window, minutes_between, utc_hour, utc_text
 from flowlens.operators.topk import top_k
 from flowlens.plans.sqlparts import window_cte
 
@@ -290,7 +290,7 @@ def detection_list(flows: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
     """All findings of the ddos, portscan, bruteforce and spike detectors as
     (detector, subject, severity), the subject being the key joined with spaces."""
     found = detections(flows, as_of, hours)
-    hour_text = F.date_format(F.col("hour"), "yyyy-MM-dd'T'HH:mm:ss")
+    hour_text = utc_text("hour", "yyyy-MM-dd'T'HH:mm:ss")
     parts = [
         found["ddos"].select(F.lit("ddos").alias("detector"), _key_text("SrcAddr", "DstAddr").alias("subject"),
                              "severity"),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import format_bytes, format_count, known_text, safe_div
-from flowlens.functions.time import as_instant, in_window, instant_lit, minutes_between, up_to, utc_date, utc_hour
+from flowlens.functions.time import (as_instant, in_window, instant_lit, minutes_between, up_to, utc_date, utc_hour,
+                                     utc_text)
 from flowlens.operators.topk import top_k
 from flowlens.plans.sqlparts import AS_OF_SQL, window_cte
 
@@ -147,7 +148,7 @@ def export_records(flows: DataFrame, fields: Sequence[str] = EXPORT_FIELDS) -> D
     cols = []
     for f in fields:
         if f == "TimeReceived":
-            cols.append(F.date_format(F.col("TimeReceived"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias(f))
+            cols.append(utc_text("TimeReceived", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias(f))
         elif f == "Protocol":
             cols.append(F.col("Proto").alias("Protocol"))
         else:
