@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import packing, sentencepiece_codec, simhash
+from flowlens.llm import (html_text, language, licenses, nearest, packing, sentencepiece_codec, simhash, token_totals,
+                          toxicity)
+from flowlens.session import run_dir
 from flowlens.sources.tables import table_path
 
 
@@ -50,3 +52,56 @@ def pack_documents(spark: SparkSession, documents: DataFrame, capacity: int = 40
     pieces = (packing.token_pieces(spark, documents, _vocabulary("word_bpe_49k.json"), capacity)
               .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint())
     return packing.pack(pieces, capacity)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    documents = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    grammar = toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return (documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(grammar).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return (_table(spark, tables_dir, "pages").select("page_id", "url", html_text.content_text("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page from its main text, markup, address and host."""
+    host, suffix = language.page_address("url")
+    pages = (_table(spark, tables_dir, "pages")
+             .select("page_id", "url", html_text.content_text("html").alias("text"), language.declared_language("html").alias("declared"))
+             .checkpoint())
+    model = language.fit_trigrams(pages, "text", "declared")
+    return language.identify(pages, model, "page_id", "text", F.col("declared"), host, suffix)
+
+
+def document_languages(documents: DataFrame) -> DataFrame:
+    """Language of every document; its source stands for the host."""
+    model = language.fit_trigrams(documents, "text", "lang")
+    return language.identify(documents, model, "doc_id", "text", F.col("lang"), F.col("source"), F.lit(""))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences that documents are, or name on a line of their own."""
+    return licenses.scan(_table(spark, tables_dir, "documents"), licenses.known_digests(spark))
+
+
+def neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_totals_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and SentencePiece tokens by source and language, from a new store to
+    which the stored documents are committed as its first batch."""
+    encode = sentencepiece_codec.encoder(spark, _vocabulary("piece_bpe_32k.model"))
+    counts = _table(spark, tables_dir, "documents").select("doc_id", "source", "lang", F.size(encode("text")).alias("n_tokens"))
+    store = run_dir(spark, "token-totals")
+    token_totals.create_store(spark, store)
+    token_totals.commit_batch(spark, store, 1, counts, "piece_bpe_32k")
+    return token_totals.totals(spark, store)
