@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_500_000
 
 
 def text_chunks(values: pa.Array, max_chars: int = CHUNK_CHARS) -> Iterator[list[str]]:

@@ -244,7 +244,8 @@ def encoder(spark: SparkSession, model_path: str):
         codec = _codec(model.value)
         return int_lists([ids for chunk in text_chunks(texts) for ids in codec.encode(chunk)])
 
-    return arrow_udf(encode, "array<int>")
+    # Else the optimizer would encode once for each use of the ids.
+    return arrow_udf(encode, "array<int>").asNondeterministic()
 
 
 def decoder(spark: SparkSession, model_path: str):
