@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
 
-from flowlens.llm.arrow_text import WordCache
+#: Words whose ids a worker keeps at most; then it starts anew.
+MAX_WORDS = 800_000
 
 
 class WordTokenizer:
-    """Encodes texts word by word, each distinct word once per batch.
+    """Encodes texts word by word, each distinct word once.
 
     This equals encoding the whole text if the tokenizer drops white space, which is
     checked; a tokenizer that keeps it raises ValueError.
@@ -28,27 +30,56 @@ class WordTokenizer:
             raise ValueError("the tokenizer keeps white space; its texts can't be encoded word by word")
         # Where case and a closing mark don't change a word's ids, "The" and "the," need no runs of their own.
         the, mark = self._encode_all(["the", "."])
-        self.folds_case = self._encode_all(["THE"]) == [the]
+        self.folds_case = self._encode_all(["THE", "É"]) == self._encode_all(["the", "é"])
         self.closing = {m: self._encode_all([m])[0] for m in ".,"} if self._encode_all(["the."]) == [the + mark] else {}
-        self.cache = WordCache(self._encode_words, max_words=600_000)
+        # Words in normal form need no normalising, which takes much of an encoding's time.
+        steps = json.loads(definition)
+        normal = {step["type"] for step in (steps["normalizer"] or {}).get("normalizers", [])} <= {"NFC", "Lowercase", "Replace"}
+        self.lines = Tokenizer.from_str(json.dumps(steps | {"normalizer": None})) if normal and self.folds_case else self.tokenizer
+        self.known: dict[str, bytes] = {}
 
     def _encode_all(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        closing = [self.closing.get(word[-1:], b"") if word[-2:-1].isalnum() else b"" for word in words]
-        cores = [word[:-1] if mark else word for word, mark in zip(words, closing, strict=True)]
-        if self.folds_case:
-            cores = [core.lower() if core.isascii() and core.isalpha() else core for core in cores]
-        distinct = list(dict.fromkeys(cores))
-        ids = dict(zip(distinct, self._encode_all(distinct), strict=True))
-        return [ids[core] + mark for core, mark in zip(cores, closing, strict=True)]
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each word; lower-case words of letters alone are encoded as one line,
+        which the tokenizer itself splits into them."""
+        letters = [word for word in words if word.isalpha() and word.islower()
+                   and (word.isascii() or unicodedata.is_normalized("NFC", word))]
+        line = self.lines.encode(" ".join(letters), add_special_tokens=False)
+        number = np.array(line.word_ids, np.int64)
+        if len(letters) != (number[-1] + 1 if len(number) else 0):
+            letters = []
+        data = np.array(line.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(number, np.arange(len(letters)), "right")).tolist()
+        ids = {word: data[start:end] for word, start, end in zip(letters, [0, *ends], ends)}
+        others = list(words.difference(ids))
+        ids.update(zip(others, self._encode_all(others), strict=True))
+        return ids
+
+    def _learn(self, words: set[str]) -> None:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known.clear()
+            new = words
+        # Letters from U+0300 on, and İ, may end in a mark once they are normalised.
+        closed = [word for word in new if word[-1:] in self.closing and "0" <= word[-2:-1] < "\u0300"
+                  and word[-2].isalnum() and word[-2] != "İ"]
+        cores = {word[:-1] for word in closed}
+        self.known.update(self._encode_words(new.difference(closed) | cores.difference(self.known)))
+        for word in closed:
+            self.known[word] = self.known[word[:-1]] + self.closing[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit bytes."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.cache.add_missing({word for words in split for word in words})
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+        split = []
+        for text in texts:
+            # Special tokens tell case apart, and these letters have more than one lower-case form.
+            if self.folds_case and not ("<" in text or "Σ" in text or "İ" in text):
+                text = text.lower()
+            split.append(text.replace("\n", " ").split(" "))
+        self._learn({word for words in split for word in words})
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
