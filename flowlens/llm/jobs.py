@@ -27,13 +27,11 @@ def _vocabulary(name: str) -> str:
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of SentencePiece ids per document, with digests of the ids (decimal,
     joined by commas) and of the text decoded from them."""
-    model = _vocabulary("piece_bpe_32k.model")
-    encode, decode = sentencepiece_codec.encoder(spark, model), sentencepiece_codec.decoder(spark, model)
-    coded = (_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
-             .withColumn("decoded", decode("ids")))
+    code = sentencepiece_codec.round_trip(spark, _vocabulary("piece_bpe_32k.model"))
+    coded = _table(spark, tables_dir, "documents").select("doc_id", code("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+                        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

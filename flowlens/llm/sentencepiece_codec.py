@@ -244,8 +244,7 @@ def encoder(spark: SparkSession, model_path: str):
         codec = _codec(model.value)
         return int_lists([ids for chunk in text_chunks(texts) for ids in codec.encode(chunk)])
 
-    # Else the optimizer would encode once for each use of the ids.
-    return arrow_udf(encode, "array<int>").asNondeterministic()
+    return arrow_udf(encode, "array<int>")
 
 
 def decoder(spark: SparkSession, model_path: str):
@@ -259,6 +258,21 @@ def decoder(spark: SparkSession, model_path: str):
     return arrow_udf(decode, "string")
 
 
+def round_trip(spark: SparkSession, model_path: str):
+    """A column function from text to struct<ids, text>: its ids and the text decoded
+    from them, in one pass through one Python worker."""
+    model = _shared_model(spark, model_path)
+
+    def code(texts: pa.Array) -> pa.Array:
+        codec = _codec(model.value)
+        ids = [row for chunk in text_chunks(texts) for row in codec.encode(chunk)]
+        decoded = pa.array((codec.decode(np.frombuffer(row, "<i4").tolist()) for row in ids), pa.string())
+        return pa.StructArray.from_arrays([int_lists(ids), decoded], ["ids", "text"])
+
+    # Else the optimizer would run this once for each use of its fields.
+    return arrow_udf(code, "struct<ids: array<int>, text: string>").asNondeterministic()
+
+
 def _shared_model(spark: SparkSession, model_path: str):
     with open(model_path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
