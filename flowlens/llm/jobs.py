@@ -56,8 +56,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out from learning."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     documents = _table(spark, tables_dir, "documents")
-    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    grammar = toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = toxicity.fit(documents, _table(spark, tables_dir, "labels").where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(grammar).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
@@ -72,15 +71,14 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every web page from its main text, markup, address and host."""
     host, suffix = language.page_address("url")
     pages = (_table(spark, tables_dir, "pages")
-             .select("page_id", "url", html_text.content_text("html").alias("text"), language.declared_language("html").alias("declared"))
-             .checkpoint())
-    model = language.fit_trigrams(pages, "text", "declared")
+             .select("page_id", "url", html_text.content_text("html").alias("text"), language.declared_language("html").alias("declared")))
+    model = language.fit_trigrams(pages, "page_id", "text", "declared")
     return language.identify(pages, model, "page_id", "text", F.col("declared"), host, suffix)
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
     """Language of every document; its source stands for the host."""
-    model = language.fit_trigrams(documents, "text", "lang")
+    model = language.fit_trigrams(documents, "doc_id", "text", "lang")
     return language.identify(documents, model, "doc_id", "text", F.col("lang"), F.col("source"), F.lit(""))
 
 

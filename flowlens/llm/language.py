@@ -56,13 +56,14 @@ class TrigramModel:
         return (total * TRIGRAM_WEIGHT).tolist()
 
 
-def fit_trigrams(texts: DataFrame, text_column: str, language_column: str, max_texts: int = MAX_TRAINING_TEXTS) -> TrigramModel:
+def fit_trigrams(texts: DataFrame, id_column: str, text_column: str, language_column: str,
+                 max_texts: int = MAX_TRAINING_TEXTS) -> TrigramModel:
     """Trigram frequencies per declared language, from about ``max_texts`` texts that a
-    hash of the text picks.  Declarations may be wrong now and then."""
-    rows = (texts.select(F.col(text_column).alias("text"), F.lower(language_column).alias("language")).dropna()
-            .where("language <> '' AND text <> ''").checkpoint())
-    share = min(1.0, max_texts / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    hash of the id picks.  Declarations may be wrong now and then."""
+    declared = texts.where(F.col(language_column) != "")
+    share = min(1.0, max_texts / max(declared.count(), 1))
+    rows = (declared.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+            .select(F.col(text_column).alias("text"), F.lower(language_column).alias("language")).where("text <> ''").checkpoint())
     known = sorted(r.language for r in rows.groupBy("language").count().where(F.col("count") >= MIN_TEXTS).collect())
 
     def count(batches):

@@ -157,18 +157,20 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
 UNFITTED = np.array([-4.0, 4.0, 1.0, -1.0, -1.0, 1.0, 0.0, 0.0, 0.0])
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-        max_texts: int = MAX_TRAINING_TEXTS) -> Grammar:
-    """Learn from texts labelled 0 or 1; null texts and labels are left out.
+def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+        label_column: str = "toxic", max_texts: int = MAX_TRAINING_TEXTS) -> Grammar:
+    """Learn from the documents that ``labels`` marks 0 or 1; null texts and labels are left out.
 
-    Beyond ``max_texts`` labelled texts, a hash of the text picks about that many.
-    Without texts of both labels the seed words decide.
+    Beyond ``max_texts`` labels, a hash of the id picks about that many.  They are few
+    enough to broadcast, so texts aren't shuffled.  Without texts of both labels the
+    seed words decide.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("toxic")).dropna()
-    share = min(1.0, max_texts / max(rows.count(), 1))
-    bucket = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    rows = rows.where(bucket < int(share * 1_000_000)).withColumn("half", F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2)))
-    rows = rows.checkpoint()
+    given = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")).dropna()
+    share = min(1.0, max_texts / max(given.count(), 1))
+    picked = given.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(picked), "id")
+            .where("text IS NOT NULL").select("text", "toxic")
+            .withColumn("half", F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2))).checkpoint())
     first = rows.where("half = 0")
     n = {row.toxic: row["count"] for row in first.groupBy("toxic").count().collect()}
     if not (n.get(0) and n.get(1)):
