@@ -24,8 +24,7 @@ def keep_identified(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 def keep_civil(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity; the labels of the tables teach the score."""
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    grammar = toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = toxicity.fit(documents, spark.read.parquet(table_path(tables_dir, "labels")))
     return documents.where(toxicity.toxicity(grammar) < 0.5)
 
 

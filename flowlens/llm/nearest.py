@@ -160,8 +160,11 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, id_column
     cuts = keyed.agg(*(F.percentile_approx(F.col("keys")[c], [i / blocks for i in range(1, blocks)] or [0.5], 10_000) for c in range(CURVES))).first()
     cuts = [sorted(set(c)) if blocks > 1 else [] for c in cuts]
 
+    def block(key: Column, cuts: list[int]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < key)) if cuts else F.lit(0)
+
     def placed(keys: Column) -> Column:
-        return F.array(*(F.size(F.filter(F.array(*map(F.lit, c)), lambda cut, i=i: cut < keys[i])) if c else F.lit(0) for i, c in enumerate(cuts)))
+        return F.array(*(block(keys[curve], at) for curve, at in enumerate(cuts)))
 
     points = keyed.withColumn("blocks", placed(F.col("keys"))).drop("keys")
     queries = (usable.where("is_query").select(F.col("id").alias("query"), "vector", _curve_keys(size.size, size.longest, True)("vector").alias("keys"))
