@@ -103,10 +103,16 @@ def hour_of_day(col: Column | str, tz: str = "UTC") -> Column:
     return F.pmod(F.floor(secs / F.lit(3600)), F.lit(24)).cast("int")
 
 
-def utc_text(col: Column | str, pattern: str) -> Column:
-    """The instant formatted as UTC wall-clock text, whatever the session time zone."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+def utc_text(col: Column | str, microseconds: bool = False) -> Column:
+    """The instant as UTC text such as 2024-01-01T22:59:59, whatever the session time
+    zone, also in hours that the zone skips or repeats."""
+    micros = F.unix_micros(F.col(col) if isinstance(col, str) else col)
+    # A timestamp without time zone is written as it stands.
+    utc = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
+    text = F.replace(F.substring(utc, 1, 19), F.lit(" "), F.lit("T"))
+    if not microseconds:
+        return text
+    return F.concat(text, F.lit("."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

@@ -369,7 +369,7 @@ def classify_exporters(spark, tables_dir):
 def ingest_flow_stream(spark, tables_dir):
     """The whole streaming ingest job; returns the flow table it wrote."""
     run = stream_ingest.run_ingest(spark, tables_dir)
-    return spark.read.parquet(f"{run.base}/flows").drop("flow_date")
+    return run.result("flows").drop("flow_date", "batch_id")
 
 
 def late_flow_watermark(spark, tables_dir):

@@ -290,7 +290,7 @@ def detection_list(flows: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
     """All findings of the ddos, portscan, bruteforce and spike detectors as
     (detector, subject, severity), the subject being the key joined with spaces."""
     found = detections(flows, as_of, hours)
-    hour_text = utc_text("hour", "yyyy-MM-dd'T'HH:mm:ss")
+    hour_text = utc_text("hour")
     parts = [
         found["ddos"].select(F.lit("ddos").alias("detector"), _key_text("SrcAddr", "DstAddr").alias("subject"),
                              "severity"),

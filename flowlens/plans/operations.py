@@ -148,7 +148,7 @@ def export_records(flows: DataFrame, fields: Sequence[str] = EXPORT_FIELDS) -> D
     cols = []
     for f in fields:
         if f == "TimeReceived":
-            cols.append(utc_text("TimeReceived", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias(f))
+            cols.append(F.concat(utc_text("TimeReceived", microseconds=True), F.lit("Z")).alias(f))
         elif f == "Protocol":
             cols.append(F.col("Proto").alias("Protocol"))
         else:

@@ -12,6 +12,7 @@ state for older windows is dropped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 from flowlens.operators.topk_groups import top_k_per_group
 from flowlens.plans.attacks import BRUTE_FORCE_PORTS
 from flowlens.sources.tables import read_flow_stream
-from flowlens.streaming.runner import BoundedRun, batch_sink, before_end, file_sink, keep_marker, write_batch
+from flowlens.streaming.runner import StreamRun, batch_sink, before_end, keep_marker, table_sink, write_batch
 
 LATENESS = "6 hours"
-# HLL sketch size (2^12 registers, ~1.6 % error; exact-ish list mode for small groups).
-SKETCH_LG_K = 12
+# HLL sketch size (2^14 registers, ~0.8 % error; exact-ish list mode for small groups).
+SKETCH_LG_K = 14
 
 
 def distinct_estimate(col: str):
@@ -75,11 +76,13 @@ def brute_sessions_stream(flows: DataFrame, ports: Sequence[int] = BRUTE_FORCE_P
     """Activity sessions per (source, target, service port): rows closer than ``gap``
     belong to one session; sessions with more than ``min_attempts`` rows."""
     rows = flows.filter(keep_marker(F.col("DstPort").isin(list(ports))))
-    agg = rows.groupBy("SrcAddr", "DstAddr", "DstPort", F.session_window("TimeReceived", gap)).agg(
-        F.count(F.lit(1)).alias("attempts"), F.sum("Bytes").alias("bytes"))
+    # A session window also joins rows that are exactly its gap apart.
+    closer = F.session_window("TimeReceived", f"{gap} -1 microseconds")
+    agg = rows.groupBy("SrcAddr", "DstAddr", "DstPort", closer).agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("Bytes").alias("bytes"), F.max("TimeReceived").alias("last"))
     return agg.filter(F.col("attempts") > min_attempts).select(
         "SrcAddr", "DstAddr", "DstPort", F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"), "attempts", "bytes")
+        (F.col("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"), "attempts", "bytes")
 
 
 def minute_counts_stream(flows: DataFrame) -> DataFrame:
@@ -87,17 +90,18 @@ def minute_counts_stream(flows: DataFrame) -> DataFrame:
     return agg.select(F.col("window.start").alias("minute"), "flows")
 
 
-def rate_drop_alerts(minute_counts: DataFrame, lookback: int = 10, drop: float = 0.5) -> DataFrame:
+def rate_drop_alerts(minute_counts: DataFrame, lookback: int = 10, drop: float = 0.5, since=None) -> DataFrame:
     """Minutes whose flows fall below ``drop`` times the mean of the previous
     ``lookback`` minutes (minutes without rows count 0; the previous minutes must all
-    lie inside the observed range).
+    lie inside the observed range, which begins at ``since`` if that is given).
 
     The baseline is an equi-join of each minute with its ``lookback`` predecessors
     (offsets exploded), so no single-partition window is needed.
     """
     secs = F.unix_seconds(F.col("minute"))
     counts = minute_counts.groupBy("minute").agg(F.sum("flows").alias("flows"))
-    bounds = counts.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
+    first = F.min("minute") if since is None else F.lit(since)
+    bounds = counts.agg(first.alias("lo"), F.max("minute").alias("hi")).where("lo <= hi")
     every = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
     filled = every.join(counts, "minute", "left").select("minute", F.coalesce("flows", F.lit(0)).alias("flows"))
     prior = filled.select(F.col("minute").alias("_pm"), F.col("flows").alias("_pf"),
@@ -111,80 +115,95 @@ def rate_drop_alerts(minute_counts: DataFrame, lookback: int = 10, drop: float =
 
 # Bounded runs over a stored table ----------------------------------------------------
 
-def _flow_source(spark: SparkSession, tables_dir: str, run: BoundedRun, lateness: str,
+def _flow_source(spark: SparkSession, tables_dir: str, run: StreamRun, lateness: str,
                  max_files: int | None = None) -> DataFrame:
     return watermarked(run.source(read_flow_stream(spark, tables_dir, max_files), "TimeReceived"), lateness)
 
 
 def _run_file_job(spark, tables_dir, name, build, lateness=LATENESS, run=None) -> DataFrame:
-    run = run or BoundedRun(spark, name)
-    run.run(lambda r: file_sink(build(_flow_source(spark, tables_dir, r, lateness)), r))
-    return spark.read.parquet(run.output)
+    run = run or StreamRun(spark, name)
+    run.run(lambda r: table_sink(build(_flow_source(spark, tables_dir, r, lateness)), r))
+    return run.result().drop("batch_id")
 
 
-def run_realtime_5m(spark: SparkSession, tables_dir: str, run: BoundedRun | None = None) -> DataFrame:
+def run_realtime_5m(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
     return _run_file_job(spark, tables_dir, "stream_realtime_5m", realtime_5m_stream, run=run)
 
 
-def run_top_protocols_minute(spark: SparkSession, tables_dir: str, run: BoundedRun | None = None) -> DataFrame:
+def run_top_protocols_minute(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
     return _run_file_job(spark, tables_dir, "stream_top_protocols_minute",
                          lambda s: minute_totals_stream(s, "Proto"), run=run)
 
 
 def run_ddos_15m(spark: SparkSession, tables_dir: str, min_sources: int = 100,
-                 run: BoundedRun | None = None) -> DataFrame:
+                 run: StreamRun | None = None) -> DataFrame:
     return _run_file_job(spark, tables_dir, "stream_ddos_15m", lambda s: ddos_15m_stream(s, min_sources), run=run)
 
 
 def run_port_scan_1h(spark: SparkSession, tables_dir: str, min_ports: int = 50,
-                     run: BoundedRun | None = None) -> DataFrame:
+                     run: StreamRun | None = None) -> DataFrame:
     return _run_file_job(spark, tables_dir, "stream_port_scan_1h", lambda s: port_scan_1h_stream(s, min_ports),
                          run=run)
 
 
-def run_brute_sessions(spark: SparkSession, tables_dir: str, run: BoundedRun | None = None) -> DataFrame:
+def run_brute_sessions(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
     return _run_file_job(spark, tables_dir, "stream_brute_sessions", brute_sessions_stream, run=run)
 
 
 def _run_top_minute(spark, tables_dir, name, key, k, prefilter=None, run=None) -> DataFrame:
     """Per-minute totals emitted once each minute is final (append mode); each
     micro-batch then ranks its finished minutes and writes them idempotently."""
-    run = run or BoundedRun(spark, name)
+    run = run or StreamRun(spark, name)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k_per_group(batch, ["minute"], "bytes", [key], k)
-        write_batch(ranked.select("minute", "rank", key, "bytes", "flows"), run.output, batch_id)
+    def ranked(totals: DataFrame) -> DataFrame:
+        return top_k_per_group(totals, ["minute"], "bytes", [key], k).select("minute", "rank", key, "bytes", "flows")
 
-    def start(r):
+    def start(r: StreamRun):
         s = _flow_source(spark, tables_dir, r, LATENESS)
         if prefilter is not None:
             s = s.filter(keep_marker(prefilter))
-        return batch_sink(minute_totals_stream(s, key), r, handle)
+        totals = minute_totals_stream(s, key)
+        return batch_sink(totals, r, lambda batch, batch_id: write_batch(ranked(batch), r.output, batch_id),
+                          tables={"output": ranked(spark.createDataFrame([], totals.schema))})
 
     run.run(start)
-    return spark.read.parquet(run.output).drop("batch_id")
+    return run.result().drop("batch_id")
 
 
 def run_top_talkers_minute(spark: SparkSession, tables_dir: str, k: int = 10,
-                           run: BoundedRun | None = None) -> DataFrame:
+                           run: StreamRun | None = None) -> DataFrame:
     return _run_top_minute(spark, tables_dir, "stream_top_talkers_minute", "SrcAddr", k, run=run)
 
 
-def run_top_asn_minute(spark: SparkSession, tables_dir: str, k: int = 10, run: BoundedRun | None = None) -> DataFrame:
+def run_top_asn_minute(spark: SparkSession, tables_dir: str, k: int = 10, run: StreamRun | None = None) -> DataFrame:
     return _run_top_minute(spark, tables_dir, "stream_top_asn_minute", "SrcAS", k, F.col("SrcAS") > 0, run=run)
 
 
 def run_rate_drop(spark: SparkSession, tables_dir: str, lookback: int = 10, drop: float = 0.5,
-                  run: BoundedRun | None = None) -> DataFrame:
-    """Per-minute counts are maintained by the stream; alerts are derived from the
-    finished minutes and written next to them."""
-    run = run or BoundedRun(spark, "stream_rate_drop")
-    counts_path = f"{run.base}/minute_counts"
-    run.run(lambda r: file_sink(minute_counts_stream(_flow_source(spark, tables_dir, r, LATENESS)), r,
-                                path=counts_path))
-    alerts = rate_drop_alerts(spark.read.parquet(counts_path), lookback, drop)
-    alerts.write.mode("overwrite").parquet(run.output)
-    return spark.read.parquet(run.output)
+                  run: StreamRun | None = None) -> DataFrame:
+    """Alerts are written as soon as the watermark has passed their minute: each batch
+    stores its finished minutes and compares them with those before."""
+    run = run or StreamRun(spark, "stream_rate_drop")
+
+    def start(r: StreamRun):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, f"{r.base}/minute_counts", batch_id)
+            counts = r.result("minute_counts").where(F.col("batch_id") <= batch_id)
+            seen = counts.where(F.col("batch_id") < batch_id).agg(F.min("minute"), F.max("minute")).first()
+            if seen[0] is None:
+                alerts = rate_drop_alerts(counts.drop("batch_id"), lookback, drop)
+            else:
+                since = max(seen[0], seen[1] - timedelta(minutes=lookback - 1))
+                recent = counts.drop("batch_id").where(F.col("minute") >= since)
+                alerts = rate_drop_alerts(recent, lookback, drop, since).where(F.col("minute") > seen[1])
+            write_batch(alerts, r.output, batch_id)
+
+        counts = minute_counts_stream(_flow_source(spark, tables_dir, r, LATENESS))
+        empty = spark.createDataFrame([], "minute timestamp, flows long, baseline double")
+        return batch_sink(counts, r, handle, tables={"minute_counts": counts, "output": empty})
+
+    run.run(start)
+    return run.result().drop("batch_id")
 
 
 # Reference SQL (DuckDB, over the stored tables) of the final results these jobs reach

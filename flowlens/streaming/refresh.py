@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.sources.tables import load_flows, read_flow_stream
-from flowlens.streaming.runner import BoundedRun
+from flowlens.streaming.runner import StreamRun
 
 # An analysis of a page: (stored flows, as_of) -> result.
 Analysis = Callable[[DataFrame, object], DataFrame]
@@ -50,7 +50,7 @@ def refresh_pages(spark: SparkSession, flows: DataFrame, pages: Mapping[str, Map
     return summary
 
 
-def _writer(spark: SparkSession, tables_dir: str, pages: Mapping[str, Mapping[str, Analysis]], run: BoundedRun):
+def _writer(spark: SparkSession, tables_dir: str, pages: Mapping[str, Mapping[str, Analysis]], run: StreamRun):
     cycles = f"{run.output}/_cycles"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,15 +68,15 @@ def _writer(spark: SparkSession, tables_dir: str, pages: Mapping[str, Mapping[st
 
 
 def start_refresh_cycle(spark: SparkSession, tables_dir: str, pages: Mapping[str, Mapping[str, Analysis]],
-                        interval: str = "30 seconds", run: BoundedRun | None = None):
+                        interval: str = "30 seconds", run: StreamRun | None = None):
     """Live refresh on a processing-time trigger; returns the running StreamingQuery."""
-    run = run or BoundedRun(spark, "page_refresh_cycle")
+    run = run or StreamRun(spark, "page_refresh_cycle")
     return _writer(spark, tables_dir, pages, run).trigger(processingTime=interval).start()
 
 
 def run_refresh_cycle(spark: SparkSession, tables_dir: str, pages: Mapping[str, Mapping[str, Analysis]],
-                      run: BoundedRun | None = None) -> DataFrame:
+                      run: StreamRun | None = None) -> DataFrame:
     """Refresh ``pages`` for the flows stored now and stop; returns the cycle summary."""
-    run = run or BoundedRun(spark, "page_refresh_cycle")
+    run = run or StreamRun(spark, "page_refresh_cycle")
     _writer(spark, tables_dir, pages, run).trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(f"{run.output}/_cycles").drop("batch")

@@ -1,13 +1,77 @@
-"""A streaming job restarted from its checkpoint repeats no output rows."""
+"""Streaming jobs that are stopped and go on with new rows give the rows of one run."""
 
-from flowlens.streaming.metrics import run_realtime_5m
-from flowlens.streaming.runner import BoundedRun
+import os
 
+import pytest
 
-def test_restart_repeats_nothing(spark, small_dir):
-    run = BoundedRun(spark, "restart-check")
-    first = sorted(tuple(r) for r in run_realtime_5m(spark, small_dir, run=run).collect())
-    again = BoundedRun(spark, "restart-check", base=run.base)
-    second = sorted(tuple(r) for r in run_realtime_5m(spark, small_dir, run=again).collect())
-    assert first and first == second
-    assert len({r[0] for r in second}) == len(second)
+from flowlens.sources.tables import read_flow_stream
+from flowlens.streaming.ingest import run_ingest, run_late_watermark
+from flowlens.streaming.metrics import run_brute_sessions, run_rate_drop, run_realtime_5m, run_top_protocols_minute
+from flowlens.streaming.runner import StreamRun
+
+DIMENSIONS = ("geo_prefixes", "interfaces")
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.fixture
+def growing(spark, small_dir, tmp_path):
+    """A folder of tables that holds the first half of the rows, and a function that
+    adds the second half."""
+    halves = {}
+    for table, order in (("flow_records", "TimeReceived"), ("flow_messages", "msg_id")):
+        stored = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        cut = stored.selectExpr(f"percentile_approx({order}, 0.5)").first()[0]
+        halves[table] = [stored.where(stored[order] <= cut), stored.where(stored[order] > cut)]
+        halves[table][0].coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    for table in DIMENSIONS:
+        os.symlink(f"{small_dir}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+
+    def grow():
+        for table, (_, rest) in halves.items():
+            rest.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    return str(tmp_path), grow
+
+
+@pytest.mark.parametrize("job", [run_realtime_5m, run_top_protocols_minute, run_rate_drop,
+                                 lambda *a, run=None: run_ingest(*a, run=run).result("flows").drop("batch_id")])
+def test_resumed_job_takes_new_rows_and_repeats_none(spark, small_dir, growing, job):
+    folder, grow = growing
+    run = StreamRun(spark, "resumed")
+    half = rows(job(spark, folder, run=run))
+    assert rows(job(spark, folder, run=StreamRun(spark, "", base=run.base))) == half
+    grow()
+    whole = rows(job(spark, folder, run=StreamRun(spark, "", base=run.base)))
+    assert whole == rows(job(spark, small_dir, run=None)) and len(whole) > len(half)
+
+
+def test_late_messages_are_left_out(spark, small_dir):
+    from flowlens.plans.ingest import parse_flow_messages
+
+    decoded = parse_flow_messages(spark.read.parquet(f"{small_dir}/flow_messages.parquet"))
+    on_time = decoded.where("published <= TimeReceived + INTERVAL 10 MINUTES").count()
+    counted = run_late_watermark(spark, small_dir).groupBy().sum("flows").first()[0]
+    assert counted == on_time < decoded.count()
+
+
+def test_live_job_writes_while_it_runs(spark, small_dir):
+    run = StreamRun(spark, "live", every="1 second")
+    run_realtime_5m(spark, small_dir, run=run)
+    try:
+        run.query.processAllAvailable()
+        assert run.query.isActive and run.result().count() > 0
+    finally:
+        run.query.stop()
+
+
+def test_attempts_exactly_a_gap_apart_are_two_sessions(spark, small_dir, tmp_path):
+    times = ["TIMESTAMP '2024-01-01 00:00:00'"] * 60 + ["TIMESTAMP '2024-01-01 00:10:00'"] * 55 + ["TIMESTAMP '2024-01-01 00:19:59'"]
+    schema = read_flow_stream(spark, small_dir).schema
+    made = spark.sql(" UNION ALL ".join(f"SELECT {t} AS TimeReceived, 'a' AS SrcAddr, 'b' AS DstAddr, 22 AS DstPort, 1L AS Bytes" for t in times))
+    spark.createDataFrame([], schema).unionByName(made, allowMissingColumns=True).coalesce(1).write.parquet(f"{tmp_path}/flow_records.parquet")
+    found = run_brute_sessions(spark, str(tmp_path)).orderBy("session_start").collect()
+    assert [(str(r.session_start)[11:], str(r.session_end)[11:], r.attempts) for r in found] == \
+        [("00:00:00", "00:10:00", 60), ("00:10:00", "00:29:59", 56)]
