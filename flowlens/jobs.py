@@ -17,6 +17,7 @@ from flowlens.plans import catalog
 from flowlens.plans import cgnat
 from flowlens.plans import health
 from flowlens.plans import ingest
+from flowlens.plans import links
 from flowlens.plans import operations
 from flowlens.plans import overview
 from flowlens.session import run_dir
@@ -389,6 +390,27 @@ def exporter_freshness(spark, tables_dir):
     return operations.exporter_freshness(_flows(spark, tables_dir), AS_OF)
 
 
+def exporter_silence_alerts(spark, tables_dir):
+    return operations.exporter_silence_alerts(_flows(spark, tables_dir), AS_OF)
+
+
+def dashboard_tiles(spark, tables_dir):
+    return overview.dashboard_tiles(_flows(spark, tables_dir), AS_OF)
+
+
+def interface_top_talkers(spark, tables_dir):
+    return links.interface_top_talkers(_flows(spark, tables_dir), AS_OF)
+
+
+def link_p95(spark, tables_dir):
+    return links.link_p95(_flows(spark, tables_dir), _dim(spark, tables_dir, "interfaces"), AS_OF)
+
+
+def peering_candidates(spark, tables_dir):
+    return links.peering_candidates(_flows(spark, tables_dir), _dim(spark, tables_dir, "interfaces"),
+                                    _dim(spark, tables_dir, "asn_names"), AS_OF)
+
+
 def enrichment_coverage(spark, tables_dir):
     return operations.enrichment_coverage(_flows(spark, tables_dir), AS_OF)
 
@@ -430,8 +452,8 @@ def table_size(spark, tables_dir):
 
 
 def partition_stats(spark, tables_dir):
-    """Per-date rows and bytes of the date-partitioned flow table."""
-    return operations.partition_stats(spark.read.parquet(_partitioned_flows(spark, tables_dir, "partition_stats")))
+    """Per-date rows and bytes of the flow table as it is stored."""
+    return operations.partition_stats(_flows(spark, tables_dir))
 
 
 def sampled_volume_estimate(spark, tables_dir):

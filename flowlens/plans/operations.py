@@ -156,6 +156,14 @@ def export_records(flows: DataFrame, fields: Sequence[str] = EXPORT_FIELDS) -> D
     return flows.select(F.to_json(F.struct(*cols)).alias("value"))
 
 
+def exporter_silence_alerts(flows: DataFrame, as_of=None, minutes: float = 5) -> DataFrame:
+    """Exporters whose last flow is more than ``minutes`` old, with a message to send."""
+    silent = exporter_freshness(flows, as_of).where(F.col("silent_minutes") > minutes)
+    name = F.when(F.col("ExporterName") == "", "(no name)").otherwise(F.col("ExporterName"))
+    message = F.format_string("Exporter %s has sent no flows for %.1f minutes", name, "silent_minutes")
+    return silent.select("ExporterName", "last_seen", "silent_minutes", message.alias("message"))
+
+
 def write_json_export(records: DataFrame, path: str, compression: str = "gzip", files: int | None = None) -> None:
     """Write export records as compressed JSON-lines text (one file per partition)."""
     out = records if files is None else records.repartition(files)
@@ -210,9 +218,11 @@ FROM flow_records GROUP BY 1
 
 def store_flows(flows: DataFrame, path: str, mode: str = "append") -> None:
     """Write flows as the stored table: partitioned by UTC date, sorted by time within files
-    so the Parquet min/max statistics prune look-back windows."""
+    so the Parquet min/max statistics prune look-back windows.  Ranges of time are dealt
+    to the tasks, so several of them write a large day."""
     out = flows if "flow_date" in flows.columns else flows.withColumn("flow_date", utc_date("TimeReceived"))
-    (out.repartition("flow_date").sortWithinPartitions("TimeReceived")
+    tasks = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (out.repartitionByRange(tasks, "flow_date", "TimeReceived").sortWithinPartitions("flow_date", "TimeReceived")
      .write.mode(mode).partitionBy("flow_date").parquet(path))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import direction as by_direction
 from flowlens.functions.columns import is_quic, known_text, ladder, to_mb
 from flowlens.functions.lookups import with_protocol_name, with_provider, with_service_name
-from flowlens.functions.time import in_window, utc_hour
+from flowlens.functions.time import as_instant, in_window, instant_lit, utc_hour
 from flowlens.operators.samples import bounded_distinct_sample
 from flowlens.operators.topk import ranked, share_of_shown, top_k
 from flowlens.plans.sqlparts import window_cte
@@ -42,6 +42,31 @@ FROM w
 """
 
 
+def dashboard_tiles(flows: DataFrame, as_of=None, ranges: tuple[int, ...] = (1, 6, 24, 168)) -> DataFrame:
+    """Headline totals for every time range and direction, from one scan.
+
+    Each row counts once, in the shortest range that holds it, with mergeable sketches
+    of its addresses and country; longer ranges then merge the shorter ones.
+    """
+    age = F.when(F.lit(False), 0)
+    rows = in_window(flows, as_of, hours=max(ranges))
+    moment = as_instant(as_of)
+    end = F.current_timestamp() if moment is None else instant_lit(moment)
+    for hours in sorted(ranges):
+        age = age.when(F.col("TimeReceived") > end - F.expr(f"INTERVAL {hours} HOURS"), hours)
+    names = {"src_ips": "SrcAddr", "dst_ips": "DstAddr", "countries": "SrcCountry"}
+    small = (rows.groupBy(age.alias("age"), F.coalesce(F.col("InIfBoundary") == "external", F.lit(False)).alias("input"),
+                          F.coalesce(F.col("OutIfBoundary") == "external", F.lit(False)).alias("output"))
+             .agg(F.count("*").alias("flows"), F.sum("Bytes").alias("bytes"),
+                  *(F.hll_sketch_agg(column, 14).alias(name) for name, column in names.items())))
+    tiles = flows.sparkSession.createDataFrame([(h, d) for h in ranges for d in ("both", "input", "output")], "hours int, direction string")
+    counted = F.expr("age <= hours AND (direction = 'both' OR direction = 'input' AND input OR direction = 'output' AND output)")
+    # Twelve tiles meet at most sixteen groups here.
+    return (tiles.join(F.broadcast(small), counted, "left").groupBy("hours", "direction")
+            .agg(F.coalesce(F.sum("flows"), F.lit(0)).alias("flows"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+                 *(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).alias(name) for name in names)))
+
+
 def geo_share(flows: DataFrame, as_of=None, hours: int = 24, direction: str = "both", k: int = 15) -> DataFrame:
     """Top source countries by flows with their share of the countries shown."""
     w = _window(flows, as_of, hours, direction).filter(known_text("SrcCountry"))
