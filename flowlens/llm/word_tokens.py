@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids a worker keeps at most; then it starts anew.
-MAX_WORDS = 500_000
+MAX_WORDS = 800_000
 
 
 class WordTokenizer:
