@@ -9,8 +9,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a worker keeps at most; then it starts anew.
-MAX_WORDS = 800_000
+#: Words whose ids a worker keeps at most; then it forgets those it met only once.
+MAX_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -37,6 +37,7 @@ class WordTokenizer:
         normal = {step["type"] for step in (steps["normalizer"] or {}).get("normalizers", [])} <= {"NFC", "Lowercase", "Replace"}
         self.lines = Tokenizer.from_str(json.dumps(steps | {"normalizer": None})) if normal and self.folds_case else self.tokenizer
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
 
     def _encode_all(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -59,9 +60,12 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         new = words.difference(self.known)
+        self.repeated |= words - new
         if len(self.known) + len(new) > MAX_WORDS:
-            self.known.clear()
-            new = words
+            # Where most words repeat, only those of these texts stay.
+            kept = self.repeated if 2 * len(self.repeated) < MAX_WORDS else words - new
+            self.known = {word: self.known[word] for word in kept}
+            self.repeated = set()
         # Letters from U+0300 on, and İ, may end in a mark once they are normalised.
         closed = [word for word in new if word[-1:] in self.closing and "0" <= word[-2:-1] < "\u0300"
                   and word[-2].isalnum() and word[-2] != "İ"]

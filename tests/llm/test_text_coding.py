@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlens.llm import packing, sentencepiece_codec
+from flowlens.llm import packing, sentencepiece_codec, word_tokens
 from flowlens.llm.sentencepiece_codec import LONG_WORD, PieceCodec
 from flowlens.llm.word_tokens import WordTokenizer, read_definition
 
@@ -55,6 +55,16 @@ def test_word_ids_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(word_tokens, "MAX_WORDS", 300)
+    ours, library = WordTokenizer(read_definition(WORDS)), Tokenizer.from_file(WORDS)
+    for seed in range(30):
+        given = texts(20, seed)
+        for text, ids in zip(given, ours.encode(given), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(ours.known) <= 600
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_holds_every_piece_in_few_sequences(seed):
     pick = random.Random(seed)
