@@ -13,24 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans import asn as asn_page
 from flowlens.plans import attacks
+from flowlens.plans import audit
 from flowlens.plans import catalog
 from flowlens.plans import cgnat
 from flowlens.plans import health
+from flowlens.plans import incidents
 from flowlens.plans import ingest
 from flowlens.plans import links
 from flowlens.plans import operations
 from flowlens.plans import overview
 from flowlens.session import run_dir
 from flowlens.sources.tables import load_flows, load_table, table_path
+from flowlens.streaming import export as stream_export
 from flowlens.streaming import ingest as stream_ingest
 from flowlens.streaming import metrics as stream_metrics
 from flowlens.streaming import refresh
+from flowlens.streaming import rollup as stream_rollup
 
 AS_OF = "2024-01-08 00:00:00"
 # Shared (CGNAT) gateway addresses of the bundled network.
 CGNAT_GATEWAYS = ("100.64.0.1", "100.64.0.2", "100.64.0.3", "100.64.0.4")
 # The network's own AS number.
 OWN_ASN = 64500
+# When the 90-day upkeep of the rollup runs: a part of the bundled hours has expired by then.
+ROLLUP_AS_OF = "2024-04-03 00:00:00"
 
 
 def _flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +239,10 @@ def attack_alerts(spark, tables_dir):
 
 # Network health ------------------------------------------------------------------
 
+def ddos_incidents(spark, tables_dir):
+    return incidents.ddos_incidents(_flows(spark, tables_dir), _dim(spark, tables_dir, "asn_names"))
+
+
 def traffic_asymmetry(spark, tables_dir):
     return health.traffic_asymmetry(_flows(spark, tables_dir), AS_OF)
 
@@ -373,6 +383,25 @@ def ingest_flow_stream(spark, tables_dir):
     return run.result("flows").drop("flow_date", "batch_id")
 
 
+def ingest_audit(spark, tables_dir):
+    """Account of every topic message against the tables that a run of ingest wrote."""
+    run = stream_ingest.run_ingest(spark, tables_dir)
+    return audit.ingest_audit(_messages(spark, tables_dir), run.result("flows"), spark.read.parquet(f"{run.base}/quarantine"))
+
+
+def stream_export_flows(spark, tables_dir):
+    """The JSON records that the continuous export has published."""
+    return stream_export.run_export(spark, tables_dir).result("records").drop("batch_id")
+
+
+def reenrich_flows(spark, tables_dir):
+    """Store the flow table with current country and AS; report the changes per day."""
+    updated = ingest.reenriched(_flows(spark, tables_dir), _dim(spark, tables_dir, "geo_prefixes"))
+    changes = [c for c in updated.columns if c.endswith("_changed")]
+    operations.store_flows(updated.drop(*changes), f"{run_dir(spark, 'reenrich_flows')}/flow_records")
+    return ingest.reenrichment_report(updated)
+
+
 def late_flow_watermark(spark, tables_dir):
     return stream_ingest.run_late_watermark(spark, tables_dir)
 
@@ -440,6 +469,11 @@ def hourly_rollup(spark, tables_dir):
     return spark.read.parquet(path).select(*operations.HOURLY_ROLLUP_COLUMNS)
 
 
+def rollup_upkeep(spark, tables_dir):
+    """The stored rollup after adding the flows that are new, without expired hours."""
+    return stream_rollup.run_rollup_upkeep(spark, tables_dir, ROLLUP_AS_OF)
+
+
 def rollup_daily_sources(spark, tables_dir):
     """Daily sources per AS merged from the stored hourly rollup's sketches."""
     path = f"{run_dir(spark, 'rollup_daily_sources')}/rollup"

@@ -142,8 +142,8 @@ FROM flow_records GROUP BY 1
 """
 
 
-def export_records(flows: DataFrame, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
-    """One JSON object per flow (``value``); TimeReceived as ISO-8601 UTC text with
+def export_records(flows: DataFrame, fields: Sequence[str] = EXPORT_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """One JSON object per flow (``value``), after the columns ``keep``; TimeReceived as ISO-8601 UTC text with
     microseconds, Proto exported as Protocol; null columns are left out."""
     cols = []
     for f in fields:
@@ -153,7 +153,7 @@ def export_records(flows: DataFrame, fields: Sequence[str] = EXPORT_FIELDS) -> D
             cols.append(F.col("Proto").alias("Protocol"))
         else:
             cols.append(F.col(f))
-    return flows.select(F.to_json(F.struct(*cols)).alias("value"))
+    return flows.select(*keep, F.to_json(F.struct(*cols)).alias("value"))
 
 
 def exporter_silence_alerts(flows: DataFrame, as_of=None, minutes: float = 5) -> DataFrame:

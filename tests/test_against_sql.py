@@ -10,7 +10,7 @@ from flowlens import jobs
 from sqlcheck import assert_same, duck
 
 MODULES = ["plans.catalog", "plans.overview", "plans.attacks", "plans.health", "plans.asn", "plans.cgnat", "plans.links",
-           "plans.ingest", "plans.operations", "streaming.metrics", "streaming.ingest"]
+           "plans.incidents", "plans.ingest", "plans.operations", "streaming.metrics", "streaming.ingest"]
 # Streaming jobs replay the whole table through checkpointed queries; they are checked
 # on the small table set only.
 SLOW = "streaming."

@@ -7,11 +7,16 @@ import pytest
 from flowlens.sources.tables import read_flow_stream
 from flowlens.streaming.ingest import run_ingest, run_late_watermark
 from flowlens.streaming.metrics import run_brute_sessions, run_rate_drop, run_realtime_5m, run_top_protocols_minute
+from flowlens.streaming.rollup import run_rollup_upkeep
 from flowlens.streaming.runner import StreamRun
 
 DIMENSIONS = ("geo_prefixes", "interfaces")
 
 
+def upkeep(spark, folder, run):
+    return run_rollup_upkeep(spark, folder, "2024-04-03 00:00:00", run=run)
+
+
 def rows(df):
     return sorted(map(str, df.collect()))
 
@@ -36,7 +41,7 @@ def growing(spark, small_dir, tmp_path):
     return str(tmp_path), grow
 
 
-@pytest.mark.parametrize("job", [run_realtime_5m, run_top_protocols_minute, run_rate_drop,
+@pytest.mark.parametrize("job", [run_realtime_5m, run_top_protocols_minute, run_rate_drop, upkeep,
                                  lambda *a, run=None: run_ingest(*a, run=run).result("flows").drop("batch_id")])
 def test_resumed_job_takes_new_rows_and_repeats_none(spark, small_dir, growing, job):
     folder, grow = growing
@@ -48,6 +53,13 @@ def test_resumed_job_takes_new_rows_and_repeats_none(spark, small_dir, growing,
     assert whole == rows(job(spark, small_dir, run=None)) and len(whole) > len(half)
 
 
+def test_rollup_drops_expired_hours_only(spark, small_dir):
+    kept = run_rollup_upkeep(spark, small_dir, "2024-04-03 00:00:00")
+    flows = spark.read.parquet(f"{small_dir}/flow_records.parquet").where("TimeReceived >= '2024-01-04 00:00:00'")
+    assert kept.groupBy().sum("flows", "bytes").first()[:] == flows.selectExpr("count(*)", "sum(Bytes)").first()[:]
+    assert run_rollup_upkeep(spark, small_dir, "2027-01-01 00:00:00").count() == 0
+
+
 def test_late_messages_are_left_out(spark, small_dir):
     from flowlens.plans.ingest import parse_flow_messages
 
