@@ -16,9 +16,12 @@ from flowlens.sources.tables import table_path
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without words or of random letters go."""
+    """Documents in some language; texts without words or of random letters go.
+
+    Texts in languages that too few documents declare to learn them stay.
+    """
     languages = jobs.document_languages(documents)
-    rejected = languages.where(F.col("language") == language.UNDETERMINED).select("doc_id").distinct()
+    rejected = languages.where((F.col("language") == language.UNDETERMINED) & F.col("judged")).select("doc_id").distinct()
     return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
 
 

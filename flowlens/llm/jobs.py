@@ -73,7 +73,7 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = (_table(spark, tables_dir, "pages")
              .select("page_id", "url", html_text.content_text("html").alias("text"), language.declared_language("html").alias("declared")))
     model = language.fit_trigrams(pages, "page_id", "text", "declared")
-    return language.identify(pages, model, "page_id", "text", F.col("declared"), host, suffix)
+    return language.identify(pages, model, "page_id", "text", F.col("declared"), host, suffix).drop("judged")
 
 
 def document_languages(documents: DataFrame) -> DataFrame:

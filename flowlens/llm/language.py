@@ -9,6 +9,7 @@ aggregation over the languages that the texts alone suggest.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 BUCKETS = 1 << 14
-#: Texts from which trigrams are counted at most, on average.
+#: Texts over all languages from which trigrams are counted, on average.
 MAX_TRAINING_TEXTS = 10_000
-#: Sampled texts that a language needs to be told apart.
+#: Texts of each language that are counted where it has so many, however rare it is.
+TEXTS_PER_LANGUAGE = 1_000
+#: Texts that a language needs to be told apart.
 MIN_TEXTS = 5
+#: Share of a language's letters from which a letter counts as its own, not as quoted.
+OWN_LETTER = 1e-4
 #: Weight of the wider group (all, domain) against the counts of a narrower one.
 SMOOTHING = 5.0
 #: Each character is in three trigrams, so their log-likelihoods count a third.
@@ -47,6 +52,8 @@ class TrigramModel:
     languages: list[str]
     #: Log probability of each bucket (rows) in each language and under random letters (last).
     table: np.ndarray
+    #: Letters that some language uses.
+    letters: frozenset[str]
 
     def likelihoods(self, text: str) -> list[float]:
         grams = _trigrams(text)
@@ -55,40 +62,69 @@ class TrigramModel:
             total += self.table[grams[at:at + CHUNK]].sum(axis=0)
         return (total * TRIGRAM_WEIGHT).tolist()
 
+    def can_read(self, text: str) -> bool:
+        """Whether at least half of the text's different letters are in use in some language."""
+        letters = {char for char in set(text.lower()) if char.isalpha()}
+        return 2 * len(letters & self.letters) >= len(letters)
+
 
 def fit_trigrams(texts: DataFrame, id_column: str, text_column: str, language_column: str,
                  max_texts: int = MAX_TRAINING_TEXTS) -> TrigramModel:
-    """Trigram frequencies per declared language, from about ``max_texts`` texts that a
-    hash of the id picks.  Declarations may be wrong now and then."""
+    """Trigram frequencies per declared language.
+
+    A hash of the id picks about ``max_texts`` texts, and more of the rare languages, so
+    that each has ``TEXTS_PER_LANGUAGE`` or all it has.  Declarations may be wrong now
+    and then.
+    """
     declared = texts.where(F.col(language_column) != "")
-    share = min(1.0, max_texts / max(declared.count(), 1))
-    rows = (declared.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
-            .select(F.col(text_column).alias("text"), F.lower(language_column).alias("language")).where("text <> ''").checkpoint())
+    sizes = {r.language: r["count"] for r in declared.groupBy(F.lower(language_column).alias("language")).count()
+             .where(F.col("count") >= MIN_TEXTS).collect()}
+    everywhere = max_texts / max(sum(sizes.values()), 1)
+    limits = [F.lit(x) for language, n in sizes.items()
+              for x in (language, int(min(1.0, max(everywhere, TEXTS_PER_LANGUAGE / n)) * (1 << 40)))]
+    drawn = F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) < F.try_element_at(F.create_map(*limits), F.lower(language_column)) if limits else F.lit(False)
+    rows = (declared.where(drawn).select(F.col(text_column).alias("text"), F.lower(language_column).alias("language"))
+            .where("text <> ''").checkpoint())
     known = sorted(r.language for r in rows.groupBy("language").count().where(F.col("count") >= MIN_TEXTS).collect())
 
     def count(batches):
         counts = {language: np.zeros(BUCKETS, np.int64) for language in known}
+        letters = {language: Counter() for language in known}
         for batch in batches:
-            for text, language in zip(batch.column(0), batch.column(1)):
-                if language.as_py() in counts:
-                    counts[language.as_py()] += np.bincount(_trigrams(text.as_py()), minlength=BUCKETS)
+            for text, language in zip(batch.column(0), batch.column(1).to_pylist()):
+                if language in counts:
+                    counts[language] += np.bincount(_trigrams(text.as_py()), minlength=BUCKETS)
+                    letters[language].update(text.as_py().lower())
         for language, n in counts.items():
             found = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(n[found])],
-                                             ["language", "bucket", "n"])
+            used = {char: times for char, times in letters[language].items() if char.isalpha()}
+            yield pa.RecordBatch.from_arrays([pa.array([language] * (len(found) + len(used)), pa.string()),
+                                              pa.array([*found.tolist(), *[None] * len(used)], pa.int64()),
+                                              pa.array([*[None] * len(found), *used], pa.string()),
+                                              pa.array([*n[found].tolist(), *used.values()], pa.int64())],
+                                             ["language", "bucket", "letter", "n"])
 
     table = np.full((BUCKETS, len(known) + 1), 0.5)
-    counted = rows.mapInArrow(count, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    for language, bucket, n in counted.collect():
-        table[bucket, known.index(language)] += n
-    return TrigramModel(known, np.log(table / table.sum(axis=0)))
+    letters = {language: {} for language in known}
+    counted = (rows.mapInArrow(count, "language string, bucket long, letter string, n long")
+               .groupBy("language", "bucket", "letter").agg(F.sum("n").alias("n")))
+    for language, bucket, letter, n in counted.collect():
+        if letter is None:
+            table[bucket, known.index(language)] += n
+        else:
+            letters[language][letter] = n
+    own = frozenset(letter for used in letters.values() for letter, n in used.items() if n >= OWN_LETTER * sum(used.values()))
+    return TrigramModel(known, np.log(table / table.sum(axis=0)), own)
 
 
 def _likelihoods(model: TrigramModel):
+    kind = pa.struct([("text", pa.list_(pa.float64())), ("readable", pa.bool_())])
+
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([model.likelihoods(text.as_py() or "") for text in texts], pa.list_(pa.float64()))
+        return pa.array([{"text": model.likelihoods(text), "readable": model.can_read(text)}
+                         for text in (given.as_py() or "" for given in texts)], kind)
 
-    return arrow_udf(apply, "array<double>")
+    return arrow_udf(apply, "struct<text: array<double>, readable: boolean>")
 
 
 def _votes(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -102,18 +138,21 @@ def _total(votes: Column) -> Column:
 
 def identify(rows: DataFrame, model: TrigramModel, id_column: str, text_column: str, declared: Column, host: Column,
              suffix: Column) -> DataFrame:
-    """One row (id, language, confidence, text_language) per row.
+    """One row (id, language, confidence, text_language, judged) per row.
 
     ``declared``, ``host`` and ``suffix`` may be null or empty, which counts as a value
     of its own.  Texts without letters, null ones included, and texts that look like
     random letters get the language 'und'.  Ties go to the first language by name.
+    Texts in a language that the model hasn't learned can look like random letters;
+    ``judged`` is false where the declaration or the letters suggest such a language.
     """
     size = len(model.languages) + 1
     names = F.array(*map(F.lit, [*model.languages, UNDETERMINED]))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    known = (rows.select(F.col(id_column).alias("id"), _likelihoods(model)(text).alias("text"),
+    known = (rows.select(F.col(id_column).alias("id"), _likelihoods(model)(text).alias("told"),
                          *(F.lower(F.coalesce(c, F.lit(""))).alias(name)
                            for name, c in (("declared", declared), ("host", host), ("suffix", suffix))))
+             .select("id", "told.*", "declared", "host", "suffix")
              .withColumn("domain", F.substring_index("host", ".", -2))
              .withColumn("best", F.when(F.array_max("text") == 0, size - 1)
                          .otherwise(F.array_position("text", F.array_max("text")).cast("int") - 1)).checkpoint())
@@ -137,7 +176,8 @@ def identify(rows: DataFrame, model: TrigramModel, id_column: str, text_column:
             .select(F.col("id").alias(id_column),
                     F.when(F.array_max("text") == 0, UNDETERMINED).otherwise(names[F.array_position("all", top).cast("int") - 1]).alias("language"),
                     (1 / F.aggregate("all", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("confidence"),
-                    names[F.col("best")].alias("text_language")))
+                    names[F.col("best")].alias("text_language"),
+                    ((F.array_max("text") == 0) | F.col("readable") & F.col("declared").isin("", *model.languages)).alias("judged")))
 
 
 def page_address(url: str | Column) -> tuple[Column, Column]:

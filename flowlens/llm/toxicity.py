@@ -42,6 +42,8 @@ CLAUSE_ENDS = ".!?;:"
 STEM_LENGTHS = range(3, 9)
 #: Labelled texts used at most for learning, on average; half of them give terms, half weights.
 MAX_TRAINING_TEXTS = 10_000
+#: Texts of each label that are used where it has so many, however rare it is.
+TEXTS_PER_LABEL = 1_000
 MAX_TERMS = 5_000
 MIN_TOXIC_TEXTS = 4
 MIN_LOG_ODDS = 2.0
@@ -161,13 +163,18 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
         label_column: str = "toxic", max_texts: int = MAX_TRAINING_TEXTS) -> Grammar:
     """Learn from the documents that ``labels`` marks 0 or 1; null texts and labels are left out.
 
-    Beyond ``max_texts`` labels, a hash of the id picks about that many.  They are few
-    enough to broadcast, so texts aren't shuffled.  Without texts of both labels the
-    seed words decide.
+    Beyond ``max_texts`` labels, a hash of the id picks about that many, and more of a
+    rare label, so that it has ``TEXTS_PER_LABEL`` or all it has; the constant of the
+    score makes up for that.  They are few enough to broadcast, so texts aren't shuffled.
+    Without texts of both labels the seed words decide.
     """
     given = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")).dropna()
-    share = min(1.0, max_texts / max(given.count(), 1))
-    picked = given.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {row.toxic: row["count"] for row in given.groupBy("toxic").count().collect()}
+    shares = {label: min(1.0, max(max_texts / sum(sizes.values()), TEXTS_PER_LABEL / sizes[label])) for label in (0, 1) if label in sizes}
+    if len(shares) < 2:
+        return Grammar({}, UNFITTED)
+    limit = F.when(F.col("toxic") == 1, int(shares[1] * (1 << 40))).when(F.col("toxic") == 0, int(shares[0] * (1 << 40)))
+    picked = given.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < limit)
     rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(picked), "id")
             .where("text IS NOT NULL").select("text", "toxic")
             .withColumn("half", F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2))).checkpoint())
@@ -187,7 +194,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     measured = rows.where("half = 1").select("toxic", features("text").alias("x")).toPandas()
     if measured.toxic.nunique() < 2:
         return Grammar(grammar.weights, UNFITTED)
-    return Grammar(grammar.weights, _fit_logistic(np.stack(measured.x), measured.toxic.to_numpy(float)))
+    coefficients = _fit_logistic(np.stack(measured.x), measured.toxic.to_numpy(float))
+    coefficients[0] -= math.log(shares[1] / shares[0])
+    return Grammar(grammar.weights, coefficients)
 
 
 def _per_text(grammar: Grammar, method: Callable, kind: str):

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowlens.llm import html_text, language, licenses, token_totals, toxicity
 
 #: Made-up words of three languages that share no letters' order.
@@ -29,6 +30,26 @@ def test_languages_from_text_and_from_evidence(spark):
     assert all(0 < r.confidence <= 1 for r in found.values())
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, prose("en" if i % 50 else "de", 30, i), "en" if i % 50 else "de") for i in range(500)]
+    texts = spark.createDataFrame(rows, "id long, text string, lang string")
+    assert language.fit_trigrams(texts, "id", "text", "lang", max_texts=50).languages == ["de", "en"]
+
+
+@pytest.mark.parametrize("declared", ["en", None])
+def test_texts_in_languages_too_rare_to_learn_are_kept(spark, declared):
+    pick = random.Random(3)
+    noise = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))  # made up for the test
+    greek = "η γλώσσα είναι το μέσο με το οποίο οι άνθρωποι μιλούν μεταξύ τους κάθε μέρα"
+    english = "the quick brown fox jumps over the lazy dog while five wizards pack my box with liquor jugs "
+    rows = [(i, english + prose("en", 30, i), declared, "a") for i in range(200)]
+    rows += [(300, greek, "el", "b"), (301, greek, None, "b"), (302, "12 34", "el", "b"), (303, noise, "en", "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_identified(spark, documents, "").collect()}
+    # Without any declared language there is nothing to tell random letters by.
+    assert kept == {*range(200), 300, 301} | ({303} if declared is None else set())
+
+
 def test_addresses_and_markup(spark):
     row = spark.createDataFrame([("HTTPS://www.Example.org/fr/1?x", "http://a.de", '<!DOCTYPE html><HTML class=x lang="de-AT">')], "a string, b string, h string")
     host, suffix = language.page_address("a")
@@ -59,6 +80,13 @@ def test_toxicity_learns_unknown_insults(spark):
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in scored)
 
 
+def test_toxicity_learns_from_rare_labels(spark):
+    rows = [(i, "lorem ipsum dolor sit amet" + " blargh" * (i % 50 == 0), int(i % 50 == 0)) for i in range(2000)]  # an insult made up for the test
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.fit(documents.drop("toxic"), documents.select("doc_id", "toxic"), max_texts=100)
+    assert "blargh" in grammar.weights
+
+
 def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, "you idiot"), (2, None), (3, "fine")], "doc_id long, text string")
     grammar = toxicity.fit(documents, spark.createDataFrame([], "doc_id long, toxic int"))
