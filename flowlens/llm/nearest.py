@@ -171,8 +171,10 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, id_column
                .withColumn("blocks", placed(F.col("keys"))).drop("keys").checkpoint())
     n_queries = queries.count()
     reach = _reach(points, queries, k, blocks) if blocks > 1 and n_queries else 0
-    # One curve is enough where a query meets every block.
-    curves = CURVES if 0 < 2 * reach + 1 < blocks else 1
+    curves = CURVES
+    if CURVES * (2 * reach + 1) >= blocks:
+        # All blocks of one curve cost no more than the windows on all curves, and nothing is missed.
+        curves, reach = 1, blocks
     parts = -(-n_queries * min(2 * reach + 1, blocks) // (blocks * BLOCK)) or 1
     around = F.posexplode(F.slice("blocks", 1, curves))
     asked = (queries.select("query", "vector", around.alias("curve", "at"))

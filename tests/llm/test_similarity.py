@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -115,3 +116,18 @@ def test_recall_over_several_blocks(spark, monkeypatch):
     exact = np.argsort(-scores, axis=0)[:10].T
     assert np.mean([len(got[20 * i] & set(e.tolist())) / 10 for i, e in enumerate(exact)]) >= 0.9
     assert BLOCK > 200
+
+
+def recall(spark, x, k):
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=k).toPandas().groupby("query_id").vec_id.apply(set)
+    scores = x[::20] @ x.T
+    scores[np.arange(len(scores)), np.arange(0, len(x), 20)] = -np.inf
+    exact = np.argsort(-scores, axis=1)[:, :k]
+    return np.mean([len(got[20 * i] & set(e.tolist())) / k for i, e in enumerate(exact)])
+
+
+@pytest.mark.parametrize("blocks", [3, 5, 7, 9])
+def test_recall_without_structure(spark, monkeypatch, blocks):
+    monkeypatch.setattr("flowlens.llm.nearest.BLOCK", 200)
+    assert recall(spark, np.random.default_rng(blocks).normal(size=(200 * blocks, 32)), 10) >= 0.95
