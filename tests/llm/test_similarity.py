@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from flowlens.llm import syncmers
+from flowlens.llm import nearest, syncmers
 from flowlens.llm.components import connected_components
 from flowlens.llm.nearest import BLOCK, hilbert_keys, nearest_neighbours
 from flowlens.llm.simhash import chain_keys, near_duplicate_groups, near_links, simhash
@@ -131,3 +131,24 @@ def recall(spark, x, k):
 def test_recall_without_structure(spark, monkeypatch, blocks):
     monkeypatch.setattr("flowlens.llm.nearest.BLOCK", 200)
     assert recall(spark, np.random.default_rng(blocks).normal(size=(200 * blocks, 32)), 10) >= 0.95
+
+
+def test_no_task_holds_a_whole_hot_group(spark, monkeypatch):
+    monkeypatch.setattr("flowlens.llm.nearest.BLOCK", 100)
+    compare_all = nearest._compare
+
+    def limited(k):
+        compare = compare_all(k)
+
+        def check(queries, points):
+            assert len(points) <= 200 and len(queries) <= 200
+            return compare(queries, points)
+
+        return check
+
+    monkeypatch.setattr(nearest, "_compare", limited)
+    random = np.random.default_rng(8)
+    x = random.normal(size=(2000, 16))
+    x[:1000] = x[0] + 1e-6 * random.normal(size=(1000, 16))
+    x[1500] *= 1e6
+    assert recall(spark, x, 10) >= 0.9
