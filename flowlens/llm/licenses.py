@@ -74,9 +74,13 @@ KNOWN_TEXTS = [
 ]
 
 
+#: Lines that state a copyright, not those of licence prose that begin with the word.
+COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(?:copyright[ \t:,]*(?:\(c\)|©|[<\[{]?(?:\d{4}|year|yyyy)\b)|©|\(c\)(?=.*\b(?:19|20)\d\d\b)).*$"
+
+
 def canonical(text: str | Column) -> Column:
     """The canonical form of a licence text; '' for null."""
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[\s*#/;-]*(?:copyright\b|\(c\)|©).*$", " ")
+    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     spelled = F.regexp_replace(words, " (" + "|".join(EQUIVALENT) + ")(?= )", " \u0001$1\u0001")
     for spelling, usual in EQUIVALENT.items():
