@@ -77,7 +77,7 @@ def ops_stats(flows: DataFrame, as_of=None) -> DataFrame:
         F.struct(F.lit("total_bytes").alias("metric"), F.coalesce("total_bytes", F.lit(0)).alias("value")),
         F.struct(F.lit("bytes_24h").alias("metric"), F.coalesce("bytes_24h", F.lit(0)).alias("value")),
     )).alias("r")).select("r.*")
-    display = F.when(F.col("metric").endswith("flows"), format_count("value")).otherwise(format_bytes("value"))
+    display = F.when(F.col("metric").contains("flows"), format_count("value")).otherwise(format_bytes("value"))
     return rows.withColumn("display", display)
 
 

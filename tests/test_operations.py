@@ -24,6 +24,14 @@ def test_retention_writes_only_kept_rows(spark, small_dir):
     assert dates == {r["flow_date"] for r in report if r["rows_after"] > 0}
 
 
+def test_operator_totals_have_readable_units(spark):
+    flows = spark.sql("""SELECT timestamp'2024-01-07 12:00:00' AS TimeReceived, 3L AS Bytes FROM range(1500)
+                         UNION ALL SELECT timestamp'2024-01-02 12:00:00', 3L FROM range(500)""")
+    got = {r["metric"]: (r["value"], r["display"]) for r in operations.ops_stats(flows, "2024-01-08 00:00:00").collect()}
+    assert got == {"total_flows": (2000, "2.00K"), "flows_24h": (1500, "1.50K"),
+                   "total_bytes": (6000, "5.86 KB"), "bytes_24h": (4500, "4.39 KB")}
+
+
 def _within(estimate, exact):
     return abs(estimate - exact) <= max(1, 0.05 * exact) if exact >= 20 else abs(estimate - exact) <= 1
 
