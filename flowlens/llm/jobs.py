@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import (html_text, language, licenses, nearest, packing, sentencepiece_codec, simhash, token_totals,
-                          toxicity)
+from flowlens.llm import (html_text, jaccard, language, licenses, nearest, packing, sentencepiece_codec, simhash, spelling,
+                          target_sampling, token_totals, toxicity)
 from flowlens.session import run_dir
 from flowlens.sources.tables import table_path
 
@@ -101,3 +101,20 @@ def token_totals_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_totals.create_store(spark, store)
     token_totals.commit_batch(spark, store, 1, counts, "piece_bpe_32k")
     return token_totals.totals(spark, store)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return jaccard.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def spelling_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents with their commoner spelling, as read with one letter
+    missing in every 97th pair of document and word."""
+    counts = spelling.word_counts(_table(spark, tables_dir, "documents"), revise=spelling.drop_letters(97))
+    return spelling.spelling_variants(counts)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return target_sampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
