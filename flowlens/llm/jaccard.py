@@ -25,6 +25,8 @@ from flowlens.llm.components import connected_components
 COMMON = 8
 #: A shingle is frequent if over one document in so many holds it; the list of frequent ones thus has a bounded size.
 FREQUENT_IN = 1_000
+#: Ids that are sent to every executor, at most.
+BROADCAST_IDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,12 +114,20 @@ def _least_common(n: Column, percent: int) -> Column:
     return F.least(F.lit(COMMON), F.ceil(smaller * percent / 100))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+def _linked(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of ids whose whole shingle sets are similar.
+
+    Only texts of these ids are read.  While there are few, their ids go to the texts;
+    otherwise both are shuffled.
+    """
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    sets = documents.join(wanted, "id", "left_semi").select("id", shingles("text", shingle_words).alias("shingles")).checkpoint()
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint()
 
 
 def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 85, id_column: str = "doc_id",
@@ -139,15 +149,12 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
     rare = first.select(F.col("id").alias("node"), "n", F.explode("rare").alias("shingle"))
     held = rare.groupBy("shingle").agg(F.min("node").alias("centre"), F.count("*").alias("holders")).where("holders > 1")
     rare = rare.join(held.select("shingle", "centre"), "shingle").checkpoint()
-    wanted = rare.groupBy("node", "n").count().where(F.col("count") >= _least_common(F.col("n"), percent)).select("node").distinct()
-    sets = (documents.join(wanted, F.col("id") == F.col("node"), "left_semi")
-            .select(F.col("id").alias("node"), shingles("text", shingle_words).alias("shingles")).checkpoint())
 
     # Groups: each document with the first holder of most of its rare shingles, if they are similar.
     nearest = (rare.where("node <> centre").groupBy("node", "n", "centre").count()
                .where(F.col("count") >= _least_common(F.col("n"), percent))
-               .groupBy("node").agg(F.max(F.struct("count", -F.col("centre"))).alias("c")))
-    stars = _linked(nearest.select(F.col("node").alias("a"), (-F.col("c.col2")).alias("b")), sets, percent).checkpoint()
+               .groupBy("node").agg(F.max(F.struct("count", (-F.col("centre")).alias("minus"))).alias("c")))
+    stars = _linked(nearest.select(F.col("node").alias("a"), (-F.col("c.minus")).alias("b")), documents, shingle_words, percent)
     groups = connected_components(stars)
     member = (rare.join(groups, "node", "left")
               .select("node", "n", "shingle", F.coalesce("root", "node").alias("group")).checkpoint())
@@ -160,10 +167,10 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
     pairs = (member.join(opened, "node").join(inside, ["shingle", "other"])
              .where((100 * F.col("n") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("n")))
              .groupBy("node", "n", "b").count().where(F.col("count") >= _least_common(F.col("n"), percent)))
-    links = stars.union(_linked(pairs.select(F.col("node").alias("a"), "b"), sets, percent))
+    links = stars.union(_linked(pairs.select(F.col("node").alias("a"), "b"), documents, shingle_words, percent))
 
     roots = connected_components(links)
-    classes = (first.select("digest", F.col("id").alias("node")).join(roots, "node", "left")
+    classes = (signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("node")).join(roots, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("component")))
     return (signed.join(classes, "digest", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
