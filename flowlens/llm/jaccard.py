@@ -27,6 +27,10 @@ COMMON = 8
 FREQUENT_IN = 1_000
 #: Ids that are sent to every executor, at most.
 BROADCAST_IDS = 1_000_000
+#: Rounds that form groups, at most; what they leave apart is compared all the same.
+MOST_ROUNDS = 6
+#: Holders of each shingle that its other holders are compared with in a round.
+CENTRES = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,10 +112,24 @@ def shingles(text: str | Column, shingle_words: int) -> Column:
     return arrow_udf(list_all, "array<long>")(text)
 
 
-def _least_common(n: Column, percent: int) -> Column:
-    """Rare shingles that a set of n shares at least with a similar set, which may be smaller."""
-    smaller = F.ceil(n * percent / 100)
-    return F.least(F.lit(COMMON), F.ceil(smaller * percent / 100))
+def _needed(n: Column, low: Column, high: Column, percent: int) -> Column:
+    """Rare shingles that a set of n finds at least in a group of sets of low to high
+    shingles, if one of them is similar; null if none has a fitting size.
+
+    Beyond its rare shingles a set has only so many others to share, which leaves the
+    rest of the overlap to the rare ones.
+    """
+    def others(size: Column) -> Column:
+        shared = F.ceil(size * percent / 100)
+        return shared - F.least(F.lit(COMMON), shared)
+
+    def needed(size: Column) -> Column:
+        return F.ceil((n + size) * percent / (100 + percent)) - F.greatest(others(n), others(size))
+
+    low, high = F.greatest(low, F.ceil(n * percent / 100)), F.least(high, F.floor(n * 100 / percent))
+    # Between both ends only rounding can ask for less.
+    least = F.least(needed(low), needed(high)) - F.when(low < high, 2).otherwise(0)
+    return F.when(low <= high, F.greatest(least, F.lit(1)))
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -130,6 +148,12 @@ def _linked(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent:
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint()
 
 
+def _grouped(rare: DataFrame, links: DataFrame) -> DataFrame:
+    """The rare shingles with the group that links put their document in."""
+    return (rare.join(connected_components(links), "node", "left")
+            .select("node", "n", "shingle", F.coalesce("root", "node").alias("group")).checkpoint())
+
+
 def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 85, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """One row (id, n_shingles, component_id) per document.
@@ -147,27 +171,37 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
     first = signed.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "rare")).alias("s")).select("digest", "s.*")
 
     rare = first.select(F.col("id").alias("node"), "n", F.explode("rare").alias("shingle"))
-    held = rare.groupBy("shingle").agg(F.min("node").alias("centre"), F.count("*").alias("holders")).where("holders > 1")
-    rare = rare.join(held.select("shingle", "centre"), "shingle").checkpoint()
-
-    # Groups: each document with the first holder of most of its rare shingles, if they are similar.
-    nearest = (rare.where("node <> centre").groupBy("node", "n", "centre").count()
-               .where(F.col("count") >= _least_common(F.col("n"), percent))
-               .groupBy("node").agg(F.max(F.struct("count", (-F.col("centre")).alias("minus"))).alias("c")))
-    stars = _linked(nearest.select(F.col("node").alias("a"), (-F.col("c.minus")).alias("b")), documents, shingle_words, percent)
-    groups = connected_components(stars)
-    member = (rare.join(groups, "node", "left")
-              .select("node", "n", "shingle", F.coalesce("root", "node").alias("group")).checkpoint())
-
-    # The matrix, and the groups whose union holds enough of a document's rare shingles.
-    matrix = member.select("shingle", F.col("group").alias("other")).distinct()
-    opened = (member.join(matrix, "shingle").where("other < group").groupBy("node", "n", "other").count()
-              .where(F.col("count") >= _least_common(F.col("n"), percent)).select("node", "other"))
+    held = rare.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    rare = rare.join(held.select("shingle"), "shingle").checkpoint()
+
+    # Groups: in each round, documents are compared with a few holders of most of their rare shingles, chosen at random
+    # and for all holders alike, so that near copies gather around the same ones.
+    links, member = None, rare.withColumn("group", F.col("node"))
+    for turn in range(MOST_ROUNDS):
+        holder = F.struct(F.col("node").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+        chosen = member.groupBy("shingle").agg(F.array(*(
+            F.min_by(holder, F.xxhash64("node", F.lit(turn * CENTRES + i))) for i in range(CENTRES))).alias("c"))
+        likely = (member.join(chosen.select("shingle", F.inline(F.array_distinct("c"))), "shingle")
+                  .where("group <> other").groupBy("node", "n", "b", "m").count()
+                  .where(F.col("count") >= _needed(F.col("n"), F.col("m"), F.col("m"), percent))
+                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint())
+        new = _linked(likely, documents, shingle_words, percent)
+        tried, found = likely.count(), new.count()
+        links = new if links is None else links.union(new)
+        if found:
+            member = _grouped(rare, links)
+        if 20 * found <= tried:
+            break
+
+    # The matrix of shingles and groups, and the groups whose union holds enough of a document's rare shingles.
+    sizes = member.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = member.select("shingle", "group").distinct().join(sizes, "group").withColumnRenamed("group", "other")
+    opened = (member.join(matrix, "shingle").where("other < group").groupBy("node", "n", "other", "low", "high").count()
+              .where(F.col("count") >= _needed(F.col("n"), F.col("low"), F.col("high"), percent)).select("node", "other").checkpoint())
     inside = member.select("shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"))
-    pairs = (member.join(opened, "node").join(inside, ["shingle", "other"])
-             .where((100 * F.col("n") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("n")))
-             .groupBy("node", "n", "b").count().where(F.col("count") >= _least_common(F.col("n"), percent)))
-    links = stars.union(_linked(pairs.select(F.col("node").alias("a"), "b"), documents, shingle_words, percent))
+    pairs = (member.join(opened, "node").join(inside, ["shingle", "other"]).groupBy("node", "n", "b", "m").count()
+             .where(F.col("count") >= _needed(F.col("n"), F.col("m"), F.col("m"), percent)))
+    links = links.union(_linked(pairs.select(F.col("node").alias("a"), "b"), documents, shingle_words, percent))
 
     roots = connected_components(links)
     classes = (signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("node")).join(roots, "node", "left")
