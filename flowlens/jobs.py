@@ -16,6 +16,8 @@ from flowlens.plans import attacks
 from flowlens.plans import audit
 from flowlens.plans import catalog
 from flowlens.plans import cgnat
+from flowlens.plans import circuits
+from flowlens.plans import gaps
 from flowlens.plans import health
 from flowlens.plans import incidents
 from flowlens.plans import ingest
@@ -27,6 +29,7 @@ from flowlens.sources.tables import load_flows, load_table, table_path
 from flowlens.streaming import export as stream_export
 from flowlens.streaming import ingest as stream_ingest
 from flowlens.streaming import metrics as stream_metrics
+from flowlens.streaming import panels
 from flowlens.streaming import refresh
 from flowlens.streaming import rollup as stream_rollup
 
@@ -607,3 +610,20 @@ def page_refresh_cycle(spark, tables_dir):
     """One refresh of every dashboard page at the newest stored flow time; returns the
     per-analysis cycle summary (page, analysis, rows, seconds)."""
     return refresh.run_refresh_cycle(spark, tables_dir, dashboard_pages(spark, tables_dir))
+
+
+# Lost flows, circuits and stored panels ----------------------------------------------
+
+def flow_gap_report(spark, tables_dir):
+    """Minutes without flows from exporters that send at that time on other days."""
+    return gaps.flow_gap_report(_flows(spark, tables_dir), AS_OF)
+
+
+def circuit_traffic(spark, tables_dir):
+    """Traffic of a week by the description that each interface had when the flows passed."""
+    return circuits.circuit_traffic(_flows(spark, tables_dir), _dim(spark, tables_dir, "interfaces"), AS_OF)
+
+
+def range_panels(spark, tables_dir):
+    """The main page's panels for all ranges and directions, from a new store of totals."""
+    return panels.run_range_panels(spark, tables_dir, AS_OF)

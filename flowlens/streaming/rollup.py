@@ -1,46 +1,52 @@
 """Upkeep of the stored hourly rollup as flows arrive.
 
 Every micro-batch adds the aggregate of its own flows, with mergeable sketches of their
-addresses; nothing that is stored is read or built again, so stored hours stay right
-when the flows behind them are gone.  Reading merges the parts of an hour.
+addresses, so stored hours stay right when the flows behind them are gone.  The parts
+are merged about once a day, and expired hours leave the stored rollup then.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.time import as_instant, instant_lit
 from flowlens.plans.operations import HOURLY_ROLLUP_COLUMNS, ROLLUP_KEYS, hourly_rollup
 from flowlens.sources.tables import read_flow_stream
-from flowlens.streaming.runner import StreamRun, batch_sink, write_batch
+from flowlens.streaming.runner import StreamRun
+from flowlens.streaming.stored_totals import MOST_PARTS, StoredTotals
 
 KEEP_DAYS = 90
 
 
-def merged_rollup(parts: DataFrame, as_of=None, days: int = KEEP_DAYS) -> DataFrame:
-    """The rollup of all ``parts``, without hours that began more than ``days`` ago."""
-    moment = as_instant(as_of)
-    age = timedelta(days=days)
-    oldest = F.current_timestamp() - F.lit(age) if moment is None else instant_lit(moment - age)
-    merged = parts.where(F.col("hour") >= oldest).groupBy("hour", *ROLLUP_KEYS).agg(
-        *(F.sum(c).alias(c) for c in ("flows", "bytes", "packets")),
-        F.hll_sketch_estimate(F.hll_union_agg("src_sketch")).alias("src_ips"),
-        F.hll_sketch_estimate(F.hll_union_agg("dst_sketch")).alias("dst_ips"))
-    return merged.select(*HOURLY_ROLLUP_COLUMNS)
+def _oldest(as_of, days: int) -> Column:
+    """The first hour that is kept."""
+    moment, age = as_instant(as_of), timedelta(days=days)
+    return F.current_timestamp() - F.lit(age) if moment is None else instant_lit(moment - age)
 
 
-def run_rollup_upkeep(spark: SparkSession, tables_dir: str, as_of=None, days: int = KEEP_DAYS, run: StreamRun | None = None,
-                      max_files: int | None = None) -> DataFrame:
-    """Add the flows that are new since the last run and return the current rollup."""
-    run = run or StreamRun(spark, "rollup_upkeep")
-    flows = read_flow_stream(spark, tables_dir, max_files)
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One row per hour and group, with merged sketches."""
+    return parts.groupBy("hour", *ROLLUP_KEYS).agg(
+        *(F.sum(c).alias(c) for c in ("flows", "bytes", "packets")),
+        *(F.hll_union_agg(c).alias(c) for c in ("src_sketch", "dst_sketch")))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_rollup(batch), f"{run.base}/rollup", batch_id)
 
-    empty = hourly_rollup(spark.createDataFrame([], flows.schema))
-    run.run(lambda r: batch_sink(flows, r, add, tables={"rollup": empty}), drain=False)
-    return merged_rollup(run.result("rollup"), as_of, days)
+def run_rollup_upkeep(spark: SparkSession, tables_dir: str, as_of=None, days: int = KEEP_DAYS, run: StreamRun | None = None,
+                      max_files: int | None = None, most_parts: int = MOST_PARTS) -> DataFrame:
+    """Add the flows that are new since the last run and return the current rollup,
+    without hours that began more than ``days`` ago."""
+    store = rollup_store(run or StreamRun(spark, "rollup_upkeep"))
+    store.add_from(read_flow_stream(spark, tables_dir, max_files),
+                   lambda flows: hourly_rollup(flows).drop("src_ips", "dst_ips", "flow_date"))
+    oldest = _oldest(as_of, days)
+    store.compact(F.col("hour") >= oldest, most_parts, overdue=F.col("hour") < oldest - F.expr("INTERVAL 1 DAY"))
+    merged = merge_parts(store.read().where(F.col("hour") >= oldest))
+    return merged.withColumns({"src_ips": F.hll_sketch_estimate("src_sketch"), "dst_ips": F.hll_sketch_estimate("dst_sketch")}).select(
+        *HOURLY_ROLLUP_COLUMNS)
+
+
+def rollup_store(run: StreamRun) -> StoredTotals:
+    return StoredTotals(run, "rollup", merge_parts)

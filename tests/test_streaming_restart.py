@@ -7,7 +7,7 @@ import pytest
 from flowlens.sources.tables import read_flow_stream
 from flowlens.streaming.ingest import run_ingest, run_late_watermark
 from flowlens.streaming.metrics import run_brute_sessions, run_rate_drop, run_realtime_5m, run_top_protocols_minute
-from flowlens.streaming.rollup import run_rollup_upkeep
+from flowlens.streaming.rollup import rollup_store, run_rollup_upkeep
 from flowlens.streaming.runner import StreamRun
 
 DIMENSIONS = ("geo_prefixes", "interfaces")
@@ -60,6 +60,15 @@ def test_rollup_drops_expired_hours_only(spark, small_dir):
     assert run_rollup_upkeep(spark, small_dir, "2027-01-01 00:00:00").count() == 0
 
 
+def test_expired_hours_leave_the_stored_rollup(spark, small_dir):
+    run = StreamRun(spark, "expiring")
+    whole = run_rollup_upkeep(spark, small_dir, "2024-01-08 00:00:00", run=run).count()
+    kept = rows(run_rollup_upkeep(spark, small_dir, "2024-04-03 00:00:00", run=StreamRun(spark, "", base=run.base)))
+    stored = rollup_store(StreamRun(spark, "", base=run.base)).read()
+    assert stored.where("hour < '2024-01-04 00:00:00'").isEmpty() and stored.count() == len(kept) < whole
+    assert rows(run_rollup_upkeep(spark, small_dir, "2024-04-03 00:00:00", run=StreamRun(spark, "", base=run.base))) == kept
+
+
 def test_late_messages_are_left_out(spark, small_dir):
     from flowlens.plans.ingest import parse_flow_messages
 
