@@ -32,6 +32,7 @@ from flowlens.streaming import metrics as stream_metrics
 from flowlens.streaming import panels
 from flowlens.streaming import refresh
 from flowlens.streaming import rollup as stream_rollup
+from flowlens.streaming import silence
 
 AS_OF = "2024-01-08 00:00:00"
 # Shared (CGNAT) gateway addresses of the bundled network.
@@ -627,3 +628,8 @@ def circuit_traffic(spark, tables_dir):
 def range_panels(spark, tables_dir):
     """The main page's panels for all ranges and directions, from a new store of totals."""
     return panels.run_range_panels(spark, tables_dir, AS_OF)
+
+
+def stream_exporter_silence(spark, tables_dir):
+    """Silences of exporters, followed on the flow stream to its end."""
+    return silence.run_exporter_silence(spark, tables_dir)

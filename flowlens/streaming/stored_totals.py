@@ -28,13 +28,18 @@ class StoredTotals:
         self.run, self.name, self.merge = run, name, merge
         self.folder = f"{run.base}/{name}"
 
-    def add_from(self, flows: DataFrame, total: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``total`` of all flows that the run has not seen yet."""
+    def add_from(self, flows: DataFrame, total: Callable[[DataFrame], DataFrame], then: Callable[[int], None] | None = None) -> None:
+        """Add ``total`` of all flows that the run has not seen yet; after each batch,
+        ``then`` gets its number."""
+        def add(batch: DataFrame, batch_id: int) -> None:
+            write_batch(total(batch), self.folder, batch_id)
+            if then:
+                then(batch_id)
+
         empty = total(self.run.spark.createDataFrame([], flows.schema))
         empty.write.mode("ignore").parquet(f"{self.folder}-merged/version=0")
         self._list_version(0, -1, "ignore")
-        self.run.run(lambda r: batch_sink(flows, r, lambda batch, batch_id: write_batch(total(batch), self.folder, batch_id),
-                                          tables={self.name: empty}), drain=False)
+        self.run.run(lambda r: batch_sink(flows, r, add, tables={self.name: empty}), drain=False)
 
     def _list_version(self, version: int, upto: int, mode: str) -> None:
         entry = self.run.spark.createDataFrame([(upto,)], "upto long")
