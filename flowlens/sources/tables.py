@@ -44,8 +44,9 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    local = path.removeprefix("file:")
-    if os.path.isdir(local) or "://" in path and not path.startswith("file:"):
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    stored = jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(conf).getFileStatus(stored).isDirectory():
         return reader.parquet(path)
     # A single stored file: stream it through a glob rooted at its folder.
     return reader.option("basePath", tables_dir).parquet(path[:-1] + "*")
