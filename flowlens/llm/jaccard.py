@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -31,6 +31,8 @@ BROADCAST_IDS = 1_000_000
 MOST_ROUNDS = 6
 #: Holders of each shingle that its other holders are compared with in a round.
 CENTRES = 4
+#: Bits of a set's parities, in words of 64.
+PARITY_WORDS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +58,13 @@ def _shares(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of the cells that hashes fall into, whether it holds an odd number of
+    shingles.  Two sets differ in at least as many shingles as their parities in bits."""
+    cells = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).view(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((cells & 1).astype(bool)).view(np.int64)
+
+
 def frequent_shingles(documents: DataFrame, text_column: str, shingle_words: int) -> np.ndarray:
     """Hashes of frequent shingles, the rarest first.
 
@@ -74,19 +83,20 @@ def frequent_shingles(documents: DataFrame, text_column: str, shingle_words: int
 
 
 def signature(text: str | Column, shingle_words: int, percent: int, frequent: np.ndarray) -> Column:
-    """struct(n, digest, rare) of a text column: the size of its shingle set, a digest of
-    the set (null without words), and its rarest shingles, frequent ones last.  Similar
-    sets share ``COMMON`` of the latter, or all that small sets must share."""
+    """struct(n, digest, parity, rare) of a text column: the size of its shingle set, a
+    digest of the set (null without words), its parities, and its rarest shingles, frequent
+    ones last.  Similar sets share ``COMMON`` of the latter, or all that small sets must share."""
     order = np.argsort(frequent)
     ordered = frequent[order]
 
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, digests, rare = [], [], []
+        sizes, digests, parity, rare = [], [], [], []
         for chunk in text_chunks(texts):
             for text in chunk:
                 shingles = shingle_set(text, shingle_words)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                parity.append(parities(shingles))
                 if len(ordered):
                     at = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
                     rank = np.where(ordered[at] == shingles, order[at], -1)
@@ -96,10 +106,12 @@ def signature(text: str | Column, shingle_words: int, percent: int, frequent: np
         ends = np.cumsum([0, *map(len, rare)])
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+             pa.ListArray.from_arrays(pa.array(range(0, PARITY_WORDS * len(sizes) + 1, PARITY_WORDS), pa.int32()),
+                                      pa.array(np.concatenate([*parity, np.empty(0, np.int64)]))),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rare, np.empty(0, np.int64)])))],
-            ["n", "digest", "rare"])
+            ["n", "digest", "parity", "rare"])
 
-    return arrow_udf(sign, "struct<n: long, digest: binary, rare: array<long>>")(text)
+    return arrow_udf(sign, "struct<n: long, digest: binary, parity: array<long>, rare: array<long>>")(text)
 
 
 def shingles(text: str | Column, shingle_words: int) -> Column:
@@ -132,20 +144,33 @@ def _needed(n: Column, low: Column, high: Column, percent: int) -> Column:
     return F.when(low <= high, F.greatest(least, F.lit(1)))
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _of_ids(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose ids occur in pairs.  While there are few, the ids go to the rows;
+    otherwise both are shuffled."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    return rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id", "left_semi")
+
+
+def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs with the columns of ``rows`` for a as struct x and for b as struct y."""
+    rows = rows.select("id", F.struct(*(c for c in rows.columns if c != "id")).alias("x"))
+    return pairs.join(rows.withColumnRenamed("id", "a"), "a").join(rows.withColumnsRenamed({"id": "b", "x": "y"}), "b")
+
+
+def _linked(pairs: DataFrame, signed: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose whole shingle sets are similar.
 
-    Only texts of these ids are read.  While there are few, their ids go to the texts;
-    otherwise both are shuffled.
+    Parities rule out most others, so few texts are read and few whole sets shuffled.
     """
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = documents.join(wanted, "id", "left_semi").select("id", shingles("text", shingle_words).alias("shingles")).checkpoint()
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint()
+    known = _both(pairs, _of_ids(signed.select("id", "n", "parity"), pairs))
+    bits = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    likely = (known.where((100 + percent) * bits <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+              .select("a", "b").distinct().checkpoint())
+    both = _both(likely, _of_ids(documents, likely).select("id", shingles("text", shingle_words).alias("shingles")).checkpoint())
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    return (both.where(100 * common >= percent * (F.size("x.shingles") + F.size("y.shingles") - common))
+            .select("a", "b").checkpoint())
 
 
 def _grouped(rare: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,21 +196,21 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
     first = signed.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "rare")).alias("s")).select("digest", "s.*")
 
     rare = first.select(F.col("id").alias("node"), "n", F.explode("rare").alias("shingle"))
-    held = rare.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    rare = rare.join(held.select("shingle"), "shingle").checkpoint()
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    rare = rare.withColumn("holders", holders).where("holders > 1").drop("holders").checkpoint()
 
     # Groups: in each round, documents are compared with a few holders of most of their rare shingles, chosen at random
     # and for all holders alike, so that near copies gather around the same ones.
     links, member = None, rare.withColumn("group", F.col("node"))
     for turn in range(MOST_ROUNDS):
         holder = F.struct(F.col("node").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-        chosen = member.groupBy("shingle").agg(F.array(*(
-            F.min_by(holder, F.xxhash64("node", F.lit(turn * CENTRES + i))) for i in range(CENTRES))).alias("c"))
-        likely = (member.join(chosen.select("shingle", F.inline(F.array_distinct("c"))), "shingle")
+        chosen = F.array(*(F.min_by(holder, F.xxhash64("node", F.lit(turn * CENTRES + i))).over(Window.partitionBy("shingle"))
+                           for i in range(CENTRES)))
+        likely = (member.withColumn("chosen", chosen).select("node", "n", "group", F.inline(F.array_distinct("chosen")))
                   .where("group <> other").groupBy("node", "n", "b", "m").count()
                   .where(F.col("count") >= _needed(F.col("n"), F.col("m"), F.col("m"), percent))
                   .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint())
-        new = _linked(likely, documents, shingle_words, percent)
+        new = _linked(likely, signed, documents, shingle_words, percent)
         tried, found = likely.count(), new.count()
         links = new if links is None else links.union(new)
         if found:
@@ -201,7 +226,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
     inside = member.select("shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"))
     pairs = (member.join(opened, "node").join(inside, ["shingle", "other"]).groupBy("node", "n", "b", "m").count()
              .where(F.col("count") >= _needed(F.col("n"), F.col("m"), F.col("m"), percent)))
-    links = links.union(_linked(pairs.select(F.col("node").alias("a"), "b"), documents, shingle_words, percent))
+    links = links.union(_linked(pairs.select(F.col("node").alias("a"), "b"), signed, documents, shingle_words, percent))
 
     roots = connected_components(links)
     classes = (signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("node")).join(roots, "node", "left")
