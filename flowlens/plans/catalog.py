@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import (known_text, ladder, round_half_up, safe_div, to_gb, to_mb)
 from flowlens.functions.lookups import with_protocol_name, with_service_name
 from flowlens.functions.time import hour_in_tz, hour_of_day, in_window, utc_date, utc_hour, utc_minute
+from flowlens.operators.median import exact_median as median
 from flowlens.operators.topk import top_k
 from flowlens.plans.sqlparts import window_cte
 
@@ -319,11 +320,11 @@ def daily_summary(flows: DataFrame, as_of=None, hours: int = 24, exact_median: b
     """One row: flows, gigabytes, packets, distinct sources and destinations, mean and
     median flow size (exact median interpolates the two middle values)."""
     w = in_window(flows, as_of, hours=hours)
-    med = F.median("Bytes") if exact_median else F.percentile_approx("Bytes", 0.5, 10000).cast("double")
-    return w.agg(
+    totals = w.agg(
         F.count(F.lit(1)).alias("flows"), to_gb(F.sum("Bytes")).alias("gb"), F.sum("Packets").alias("packets"),
         F.count_distinct("SrcAddr").alias("src_ips"), F.count_distinct("DstAddr").alias("dst_ips"),
-        F.avg("Bytes").alias("avg_bytes"), med.cast("double").alias("median_bytes"))
+        F.avg("Bytes").alias("avg_bytes"), F.percentile_approx("Bytes", 0.5, 10000).cast("double").alias("median_bytes"))
+    return totals.withColumn("median_bytes", median(w, "Bytes").scalar()) if exact_median else totals
 
 
 DAILY_SUMMARY_SQL = f"""
