@@ -9,11 +9,15 @@ instant.  For live use call the analysis functions in ``flowlens.plans`` with
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.functions.time import as_instant
 from flowlens.plans import asn as asn_page
 from flowlens.plans import attacks
 from flowlens.plans import audit
+from flowlens.plans import botnets
 from flowlens.plans import catalog
 from flowlens.plans import cgnat
 from flowlens.plans import circuits
@@ -22,10 +26,13 @@ from flowlens.plans import health
 from flowlens.plans import incidents
 from flowlens.plans import ingest
 from flowlens.plans import links
+from flowlens.plans import networks
 from flowlens.plans import operations
 from flowlens.plans import overview
 from flowlens.session import run_dir
 from flowlens.sources.tables import load_flows, load_table, table_path
+from flowlens.sources.versions import FlowVersions
+from flowlens.streaming import address_days
 from flowlens.streaming import export as stream_export
 from flowlens.streaming import ingest as stream_ingest
 from flowlens.streaming import metrics as stream_metrics
@@ -247,6 +254,17 @@ def ddos_incidents(spark, tables_dir):
     return incidents.ddos_incidents(_flows(spark, tables_dir), _dim(spark, tables_dir, "asn_names"))
 
 
+def ddos_source_networks(spark, tables_dir):
+    """Networks behind each flood, and what else they sent meanwhile."""
+    return networks.ddos_source_networks(_flows(spark, tables_dir), _dim(spark, tables_dir, "asn_names"),
+                                         _dim(spark, tables_dir, "geo_prefixes"))
+
+
+def botnet_groups(spark, tables_dir):
+    """Groups of sources that hit the same targets on an unusual port."""
+    return botnets.botnet_groups(_flows(spark, tables_dir), AS_OF)
+
+
 def traffic_asymmetry(spark, tables_dir):
     return health.traffic_asymmetry(_flows(spark, tables_dir), AS_OF)
 
@@ -460,10 +478,13 @@ def _partitioned_flows(spark, tables_dir, name):
 
 
 def apply_retention(spark, tables_dir):
-    """Retention of the date-partitioned flow table: the retained version is written to
-    a new run folder and the per-date report is returned."""
+    """Let expired flows leave the date-partitioned table by a new version of its list of
+    dates, and report what each date kept."""
     stored = _partitioned_flows(spark, tables_dir, "apply_retention")
-    return operations.apply_retention(spark, stored, f"{run_dir(spark, 'apply_retention')}/retained", AS_OF, days=7)
+    versions = FlowVersions(spark, run_dir(spark, "flow-versions"))
+    versions.adopt(stored)
+    versions.expire(as_instant(AS_OF) - timedelta(days=7))
+    return operations.retention_report(versions.read(0), AS_OF, days=7).orderBy("flow_date")
 
 
 def hourly_rollup(spark, tables_dir):
@@ -478,6 +499,16 @@ def rollup_upkeep(spark, tables_dir):
     return stream_rollup.run_rollup_upkeep(spark, tables_dir, ROLLUP_AS_OF)
 
 
+def long_range_report(spark, tables_dir):
+    """Daily traffic of 90 days by exporter, AS, protocol and country from the stored rollup."""
+    return stream_rollup.long_range_report(stream_rollup.current_totals(spark, tables_dir, AS_OF), AS_OF)
+
+
+def address_churn(spark, tables_dir):
+    """New, returning and gone source addresses on all stored days."""
+    return address_days.run_address_churn(spark, tables_dir)
+
+
 def rollup_daily_sources(spark, tables_dir):
     """Daily sources per AS merged from the stored hourly rollup's sketches."""
     path = f"{run_dir(spark, 'rollup_daily_sources')}/rollup"

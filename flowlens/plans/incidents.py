@@ -13,7 +13,7 @@ SERVICE = ("DstAddr", "DstPort")
 WINDOW_MINUTES = 15
 
 
-def _minute(column: str = "TimeReceived"):
+def minute_number(column: str = "TimeReceived"):
     return F.floor(F.unix_micros(column) / F.lit(60_000_000)).cast("long")
 
 
@@ -25,7 +25,7 @@ def source_counts(flows: DataFrame, window_minutes: int = WINDOW_MINUTES) -> Dat
     the windows and takes it away where it leaves them, so no row is copied into the
     windows that hold it.
     """
-    seen = flows.select(*SERVICE, "SrcAddr", _minute().alias("minute")).distinct()
+    seen = flows.select(*SERVICE, "SrcAddr", minute_number().alias("minute")).distinct()
     earlier = F.lag("minute").over(Window.partitionBy(*SERVICE, "SrcAddr").orderBy("minute"))
     enters = F.greatest(F.col("minute") - (window_minutes - 1), earlier + 1)
     changes = (seen.select(*SERVICE, "minute", enters.alias("enters"))
@@ -51,7 +51,7 @@ def ddos_incidents(flows: DataFrame, asn_names: DataFrame, min_sources: int = 10
                  .agg(F.min("start").alias("first"), F.max("end").alias("end"), F.max("sources").alias("peak_sources"))
                  .drop("number"))
     incident = [*SERVICE, "first", "end", "peak_sources"]
-    rows = (flows.select(*SERVICE, _minute().alias("minute"), "SrcAddr", "SrcAS", "Bytes", "Packets")
+    rows = (flows.select(*SERVICE, minute_number().alias("minute"), "SrcAddr", "SrcAS", "Bytes", "Packets")
             .join(incidents, list(SERVICE)).where("minute >= first AND minute < end"))
     parts = rows.groupBy(*incident, "SrcAddr", "SrcAS").agg(
         F.count("*").alias("flows"), F.sum("Bytes").alias("bytes"), F.sum("Packets").alias("packets"))
