@@ -37,7 +37,7 @@ def ddos_source_networks(flows: DataFrame, asn_names: DataFrame, prefixes: DataF
     sent = _with_network(sent, PrefixLookup(named, ["text", "bits", "asn"])).checkpoint()
 
     during = (F.col("minute") >= minute_number("incident_start")) & (F.col("minute") < minute_number("incident_end"))
-    attack = (sent.join(incidents, SERVICE).where(during).groupBy(*INCIDENT, *NETWORK)
+    attack = (sent.join(incidents, list(SERVICE)).where(during).groupBy(*INCIDENT, *NETWORK)
               .agg(F.count_distinct("SrcAddr").alias("sources"), F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes"))
               .checkpoint())
     whole = attack.groupBy(*INCIDENT).agg(F.sum("flows").alias("attack_flows"))
