@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,47 @@ def test_odd_pages(html, text):
     assert html_text.main_text(html) == text
 
 
+# Made-up pages without article or main; L stands for a long sentence.
+LONG = "A sentence that goes on for quite a while, so that its line is dense enough to count as text of the page."
+MENU = "<div><a href=1>Home</a> <a href=2>News</a></div>"
+PAGES = {
+    "form around the page": ("<form><div><h1>T</h1><p>L<p>L</div></form><footer>x</footer>", "T\nL\nL"),
+    "form around an article": ("<form><article><h1>T</h1><p>L</article></form><div class=comments><p>L L L L</div>", "T\nL"),
+    "remark on the layout": ('<div class="content with-sidebar"><h1>T</h1><p>L</div><div class=sidebar>L L L</div>', "T\nL"),
+    "wrapper named like furniture": ('<div class="sidebar layout"><h1>T</h1><p>L</div>', "T\nL"),
+    "long list": (MENU + "<div><h1>T</h1><p>intro</p><ul>" + "<li>L" * 9 + "</ul></div>", "T\nintro" + "\nL" * 9),
+    "shorter section": ("<section><p>L L L L L L</section><section><p>L</section>", "L L L L L L\nL"),
+    "headline in a header": ("<header>Site</header><div><header><h1>T</h1></header><p>L</div>", "T\nL"),
+    "headline before the text": (MENU + "<div><h1>T</h1><p>By A<div><p>L<p>L</div></div>", "T\nBy A\nL\nL"),
+    "text in the body": ("<ul><li><a href=1>Home</a><li><a href=2>News</a></ul><h1>T</h1><p>L<p>Short.<p>L", "T\nL\nShort.\nL"),
+    "more comments than text": ("<div><h1>T</h1><p>L</div><div id=comments><p>L L L L<p>L L L</div>", "T\nL"),
+}
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_pages_without_article(name):
+    html, text = (part.replace("L", LONG) for part in PAGES[name])
+    assert html_text.main_text(f"<body>{html}") == text
+
+
+def test_density_decides_the_region(monkeypatch):
+    html, text = (part.replace("L", LONG) for part in PAGES["long list"])
+    monkeypatch.setattr(html_text, "dense_lines", lambda ratios: ratios >= 0)
+    assert html_text.main_text(f"<body>{html}") == "Home News\n" + text
+
+
+def test_many_unclosed_elements():
+    start = time.perf_counter()
+    assert html_text.main_text("<div>x" * 30_000).count("x") == 30_000
+    assert time.perf_counter() - start < 20
+
+
+def test_pages_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, html string, text string")
+    assert pages.select("page_id", html_text.content_text("html").alias("text")).collect() == []
+    assert spark.createDataFrame([(None,)], "html string").select(html_text.content_text("html")).first()[0] == ""
+
+
 def test_licenses_in_other_spellings(spark):
     own = "COPYRIGHT (c) 2020 Someone\n\n" + licenses.MIT_GRANT.upper().replace(",", " ,").replace("SUBLICENSE", "sublicence")
     rows = [(1, own), (2, "Some text.\nreleased under the MIT licence"), (3, None), (4, "MIT"), (4, "MIT"), (5, own + " More.")]
