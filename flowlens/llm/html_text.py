@@ -175,11 +175,13 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     weights = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     padded = np.pad(np.log1p(ratios), 3, mode="edge")
     smooth = np.convolve(padded, weights / weights.sum(), "valid")
+    if np.ptp(smooth) < 1e-9:
+        return np.ones(len(smooth), bool)
     threshold, before = smooth.mean(), None
-    while threshold != before and smooth.min() < threshold:
+    while threshold != before:
         before = threshold
         threshold = (smooth[smooth < threshold].mean() + smooth[smooth >= threshold].mean()) / 2
-    return smooth >= min(threshold, smooth.max())
+    return smooth >= threshold
 
 
 def _dense(lines: list[Line]) -> list[Line]:

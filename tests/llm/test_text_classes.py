@@ -144,7 +144,7 @@ def test_density_decides_the_region(monkeypatch):
 
 def test_many_unclosed_elements():
     start = time.perf_counter()
-    assert html_text.main_text("<div>x" * 30_000).count("x") == 30_000
+    assert html_text.main_text("<div>" * 30_000 + "<b>x<p>" * 30_000).count("x") == 30_000
     assert time.perf_counter() - start < 20
 
 
