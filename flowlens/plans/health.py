@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import ladder, safe_div
@@ -252,33 +252,81 @@ FROM w GROUP BY 1 ORDER BY 1
 """
 
 
+# Checks behind the score: name, points deducted per case, level and what an alert says.
+CHECKS = [
+    ("asymmetry", 5, "warning", "addresses send over 100 times what they receive"),
+    ("blackhole", 10, "critical", "destinations never answer"),
+    ("fragmentation", 3, "warning", "pairs with mostly tiny packets"),
+    ("concentration", 5, "warning", "destinations take over half of all bytes"),
+    ("interfaces", 10, "critical", "interface pairs above 80% of capacity"),
+    ("failures", 2, "warning", "outbound connections mostly failing"),
+]
+
+
+def _check_totals(w: DataFrame) -> DataFrame:
+    """Totals per check and subject (an address, a pair, a service, an interface pair).
+
+    Each flow yields one row per check that it counts for, so that all checks share one
+    scan and one shuffle, with partial sums before it.  Where an address is missing, sent
+    and received traffic stay apart, as they needn't belong to the same host.
+    """
+    sent, received = F.col("OutIfBoundary") == "external", F.col("InIfBoundary") == "external"
+    size, packets = F.col("Bytes").cast("long"), F.col("Packets").cast("long")
+
+    def part(check: str, when: F.Column, keys: Sequence[str | F.Column] = (), **sums: F.Column) -> F.Column:
+        names = [F.col(k) if isinstance(k, str) else k for k in keys] + [F.lit(None)] * (3 - len(keys))
+        fields = [key.cast("string").alias(f"key{at}") for at, key in enumerate(names)]
+        fields += [sums.get(name, F.lit(None)).cast("long").alias(name) for name in ("amount", "answer", "flows", "faults")]
+        return F.when(when, F.struct(F.lit(check).alias("check"), *fields))
+
+    def answers(address: str) -> list[str | F.Column]:
+        return [address, F.when(F.col(address).isNull(), "answer")]
+
+    direction = F.when(received, "inbound").when(sent, "outbound").otherwise("internal")
+    parts = F.array(
+        part("asymmetry", sent, ["SrcAddr"], amount=size),
+        part("asymmetry", received, answers("DstAddr"), answer=size),
+        part("blackhole", sent, ["DstAddr"], amount=packets),
+        part("blackhole", received, answers("SrcAddr"), answer=packets),
+        part("fragmentation", packets > 0, ["SrcAddr", "DstAddr"], flows=F.lit(1), faults=size < 64 * packets),
+        part("concentration", F.lit(True), ["DstAddr"], amount=size),
+        part("all", F.lit(True), amount=size),
+        part("interfaces", F.col("InIfName") != "", ["InIfName", "OutIfName", direction], amount=size),
+        part("failures", sent, ["SrcAddr", "DstAddr", "DstPort"], flows=F.lit(1), faults=size < 1000))
+    return (w.select(F.explode(parts).alias("part")).where("part IS NOT NULL").select("part.*")
+            .groupBy("check", "key0", "key1", "key2")
+            .agg(*(F.sum(name).alias(name) for name in ("amount", "answer", "flows", "faults"))))
+
+
 def health_issues(flows: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
-    """Per check: alarming / deducted rows among the rows the checks return.
+    """Alarming cases per check, among the rows that the check shows at its defaults.
 
-    Columns: check, cases, points (deduction per case), level ('critical' or 'warning').
-    Each check contributes one row even with 0 cases.
+    Columns: check, cases, points (deduction per case), level ('critical' or 'warning')
+    and text.  Each check contributes one row even with 0 cases.
     """
-    asym = traffic_asymmetry(flows, as_of, hours)
-    black = blackhole_destinations(flows, as_of, hours)
-    frag = fragmentation_pairs(flows, as_of, hours)
-    conc = destination_concentration(flows, as_of, hours)
-    iface = interface_load(flows, as_of, hours)
-    fail = connection_failures(flows, as_of, hours)
-    checks = [
-        ("asymmetry", asym, F.col("severity") == "critical", 5, "warning"),
-        ("blackhole", black, F.col("kind") == "total", 10, "critical"),
-        ("fragmentation", frag, F.col("severity") == "critical", 3, "warning"),
-        ("concentration", conc, F.col("percent") > 50, 5, "warning"),
-        ("interfaces", iface, F.col("status") == "saturated", 10, "critical"),
-        ("failures", fail, F.lit(True), 2, "warning"),
-    ]
-    parts = [frame.agg(F.count_if(cond).alias("cases")).select(
-        F.lit(name).alias("check"), "cases", F.lit(points).cast("long").alias("points"), F.lit(level).alias("level"))
-        for name, frame, cond, points, level in checks]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    check, amount, pct = F.col("check"), F.col("amount"), F.col("faults") * 100.0 / F.col("flows")
+    ratio = _ratio_or_value(amount, F.col("answer"))
+    # Per check: the rows it shows, their order and how many it shows at most.
+    shown = (F.when(check == "asymmetry", (amount > 10 ** 6) & (ratio > 10))
+             .when(check == "blackhole", (amount > 1000) & (ratio > 10))
+             .when(check == "fragmentation", (F.col("flows") > 100) & (pct > 30))
+             .when(check == "failures", (F.col("flows") > 50) & (pct > 50)).otherwise(True))
+    order = (F.when(check == "asymmetry", ratio).when(check == "fragmentation", pct)
+             .when(check == "failures", F.col("faults")).otherwise(amount))
+    totals = _check_totals(in_window(flows, as_of, hours=hours)).where(shown)
+    by_check = Window.partitionBy("check").orderBy(order.desc(), "key0", "key1", "key2")
+    top = totals.withColumn("place", F.row_number().over(by_check)).where("place <= 30")
+    utilization = amount * 8.0 / F.lit(float(hours * 3600)) / F.lit(1e10) * 100.0
+    alarming = {"asymmetry": ratio > 100, "blackhole": F.col("answer").isNull(), "fragmentation": pct > 70,
+                "interfaces": utilization > 80, "failures": F.lit(True)}
+    cases = {name: F.count_if((check == name) & found) for name, found in alarming.items()}
+    # Only the largest destination can take over half of all bytes.
+    largest = F.max(F.when(check == "concentration", amount))
+    cases["concentration"] = F.when(largest * 100.0 / F.max(F.when(check == "all", amount)) > 50, 1).otherwise(0)
+    counted = top.agg(*(count.cast("long").alias(name) for name, count in cases.items()))
+    return counted.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("check"), F.col(name).alias("cases"), F.lit(points).cast("long").alias("points"),
+                 F.lit(level).alias("level"), F.lit(text).alias("text")) for name, points, level, text in CHECKS))))
 
 
 def health_score(flows: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
@@ -303,25 +351,5 @@ def health_status(flows: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
 
 def health_alerts(flows: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
     """One alert per check with alarming rows: check, cases, level, message."""
-    asym = traffic_asymmetry(flows, as_of, hours)
-    black = blackhole_destinations(flows, as_of, hours)
-    frag = fragmentation_pairs(flows, as_of, hours)
-    conc = destination_concentration(flows, as_of, hours)
-    iface = interface_load(flows, as_of, hours)
-    fail = connection_failures(flows, as_of, hours)
-    checks = [
-        ("asymmetry", asym, F.col("ratio") > 100, "warning", "addresses send over 100 times what they receive"),
-        ("blackhole", black, F.col("kind") == "total", "critical", "destinations never answer"),
-        ("fragmentation", frag, F.col("pct") > 70, "warning", "pairs with mostly tiny packets"),
-        ("concentration", conc, F.col("percent") > 50, "warning", "destinations take over half of all bytes"),
-        ("interfaces", iface, F.col("status") == "saturated", "critical", "interface pairs above 80% of capacity"),
-        ("failures", fail, F.lit(True), "warning", "outbound connections mostly failing"),
-    ]
-    parts = [frame.agg(F.count_if(cond).alias("cases")).select(
-        F.lit(name).alias("check"), "cases", F.lit(level).alias("level"),
-        F.format_string(f"%d {text}", F.col("cases")).alias("message"))
-        for name, frame, cond, level, text in checks]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col("cases") > 0)
+    return (health_issues(flows, as_of, hours).where("cases > 0")
+            .select("check", "cases", "level", F.format_string("%d %s", "cases", "text").alias("message")))

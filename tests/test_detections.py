@@ -6,8 +6,10 @@ All attacks are made up for the tests and added to the small table set.
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens import jobs
+from flowlens.plans import health
 from flowlens.plans.attacks import flood_detect
 from sqlcheck import assert_same, duck
 from test_against_sql import PAIRS
@@ -80,3 +82,29 @@ def test_health_falls_under_attack(spark, small_dir, attacked):
     before, after = (jobs.health_score(spark, folder).first().asDict() for folder in (small_dir, attacked))
     assert after["deductions"] > before["deductions"]
     assert all(row["score"] == max(0, 100 - row["deductions"]) for row in (before, after))
+
+
+def test_issues_are_the_alarming_rows_of_the_checks(spark, small_dir, data_root, attacked):
+    alarming = {"asymmetry": (health.traffic_asymmetry, "severity = 'critical'"), "blackhole": (health.blackhole_destinations, "kind = 'total'"),
+                "fragmentation": (health.fragmentation_pairs, "severity = 'critical'"), "failures": (health.connection_failures, "true"),
+                "concentration": (health.destination_concentration, "percent > 50"), "interfaces": (health.interface_load, "status = 'saturated'")}
+    for folder in (small_dir, f"{data_root}/sf0.01", attacked):
+        flows = spark.read.parquet(f"{folder}/flow_records.parquet")
+        if folder == attacked:  # A made-up transfer that fills a link and takes over half of all bytes, and unknown addresses.
+            rest = [name for name in flows.columns if name not in ("Bytes", "SrcAddr", "DstAddr")]
+            heavy = flows.where("SrcAddr = '10.7.7.8'").select(*rest, F.lit(10 ** 13).alias("Bytes"), "SrcAddr", "DstAddr")
+            unknown = [flows.withColumn(name, F.lit(None).cast("string")) for name in ("SrcAddr", "DstAddr")]
+            flows = flows.unionByName(heavy).unionByName(unknown[0]).unionByName(unknown[1])
+        got = {row.check: row.cases for row in health.health_issues(flows, jobs.AS_OF).collect()}
+        assert got == {name: check(flows, jobs.AS_OF).where(found).count() for name, (check, found) in alarming.items()}
+    assert min(got[name] for name in ("asymmetry", "fragmentation", "failures", "concentration", "interfaces")) > 0
+
+
+def test_health_results_fit_the_issues(spark, attacked):
+    issues = health.health_issues(spark.read.parquet(f"{attacked}/flow_records.parquet"), jobs.AS_OF).collect()
+    alerts = {row.check: (row.cases, row.level, row.message.split()[0]) for row in jobs.health_alerts(spark, attacked).collect()}
+    assert alerts == {row.check: (row.cases, row.level, str(row.cases)) for row in issues if row.cases}
+    status = jobs.health_status(spark, attacked).first()
+    assert status.score == max(0, 100 - sum(row.cases * row.points for row in issues))
+    assert status.status == next(name for least, name in [(80, "healthy"), (60, "degraded"), (40, "problematic"), (0, "critical")] if status.score >= least)
+    assert status.critical_issues == sum(row.cases for row in issues if row.level == "critical")
