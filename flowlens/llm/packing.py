@@ -5,8 +5,10 @@ sequence.  So Spark counts the pieces of each length, the search below plans seq
 from these counts, and Spark deals the pieces out by their rank within their length.
 
 The search is bin completion: each step takes the largest length left and completes its
-sequence by an undominated filling.  The first descent takes the filling of least waste
-each time (best fit) and is the incumbent.  Branches whose waste can't beat it are cut.
+sequence by an undominated filling.  Best-fit decreasing gives the first incumbent, and
+the first descent, which takes the filling of least waste each time, may replace it.
+Branches whose waste can't beat the incumbent are cut, so a plan never needs more
+sequences than best fit.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ FILL_STEPS = 60
 #: Steps of the search after the first full descent.  They bound the time spent on
 #: improvements, not the pieces packed.
 EXTRA_STEPS = 3_000
-#: Parts in which the pieces of one length are numbered.
+#: Parts in which the pieces of one length below the capacity are numbered.
 RANK_PARTS = 64
 
 
@@ -75,18 +77,50 @@ def fillings(counts: np.ndarray, room: int) -> list[tuple[int, tuple[int, ...]]]
     return sorted((waste, lengths) for lengths, waste in found.items())[:BRANCHES]
 
 
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Best-fit decreasing over counted lengths, as (lengths of one sequence, how many).
+
+    Placing one length splits at most one group of equal sequences and opens at most two,
+    so there are at most three times as many patterns as lengths.
+    """
+    groups: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    for length in map(int, np.flatnonzero(counts)[::-1]):
+        left = int(counts[length])
+        for room in sorted(room for room in groups if room >= length) + [capacity]:
+            each = room // length
+            waiting = groups.pop(room, []) if room < capacity else [((), left)]
+            while waiting and left:
+                lengths, times = waiting.pop()
+                # Full groups first; what remains of the length goes into one more sequence.
+                for number, filled in ((each, min(times, left // each)), (left % each, 1)):
+                    if number and filled and times and number <= left:
+                        groups.setdefault(room - number * length, []).append((lengths + (length,) * number, filled))
+                        times -= filled
+                        left -= number * filled
+                if times and room < capacity:
+                    waiting.append((lengths, times))
+            if waiting:
+                groups.setdefault(room, []).extend(waiting)
+            if not left:
+                break
+    return [group for same in groups.values() for group in same]
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """(lengths of one sequence, how many such sequences) that hold all counted pieces.
 
-    A pattern repeats until one of its lengths runs out, so there are no more patterns
-    than lengths, however many pieces there are.
+    A pattern repeats until one of its lengths runs out, so the number of patterns is
+    bounded by that of lengths, however many pieces there are.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
     total = int(left @ np.arange(capacity + 1))
     fewest = max(-(-total // capacity), int(left[capacity // 2 + 1:].sum()))
-    best, best_size = [], 0
+    best = best_fit(left, capacity)
+    best_size = sum(times for _, times in best)
+    if best_size <= fewest:
+        return best
     path: list[tuple[tuple[int, ...], int]] = []
     branches: list[Iterator] = []
     used = waste = 0
@@ -94,7 +128,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     while True:
         sizes = np.flatnonzero(left)
         if not len(sizes):
-            if not best or used < best_size:
+            if used < best_size:
                 best, best_size = list(path), used
             if best_size <= fewest:
                 return best
@@ -114,7 +148,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
                 waste -= times * (capacity - sum(lengths))
             option = next(branches[-1], None)
             # To save a sequence, all waste must fit into what one fewer would leave.
-            if option and (not best or waste + option[0] <= (best_size - 1) * capacity - total):
+            if option and (steps is None or waste + option[0] <= (best_size - 1) * capacity - total):
                 break
             branches.pop()
         if not branches or steps == 0:
@@ -154,15 +188,21 @@ def token_pieces(spark: SparkSession, documents: DataFrame, tokenizer_path: str,
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """``pieces`` with the columns sequence_id and offset.
+    """``pieces`` with the columns sequence_id and offset, which replace columns of these names.
 
     ``pieces`` needs a column length from 1 to ``capacity`` and is read twice, so it
     should be stored or checkpointed.  Sequences are filled without gaps from offset 0.
+    Repeated rows are packed one by one; an empty table stays empty.
     """
-    parts = pieces.withColumn("_part", F.pmod(F.xxhash64(*pieces.columns), F.lit(RANK_PARTS)))
-    sizes = parts.groupBy("length", "_part").agg(F.count("*").alias("n")).checkpoint()
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    spark = pieces.sparkSession
+    pieces = pieces.drop("sequence_id", "offset")
+    # Long documents leave many pieces of full length, so these are numbered in more parts.
+    full_parts = max(RANK_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    part = F.pmod(F.xxhash64(*pieces.columns), F.when(F.col("length") == capacity, full_parts).otherwise(RANK_PARTS))
+    parts = pieces.select("length", part.alias("part"), F.struct(*pieces.columns).alias("piece"))
+    sizes = parts.groupBy("length", "part").agg(F.count("*").alias("n")).checkpoint()
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     counts = {row.length: row.n for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots, sequence, taken = [], 0, Counter()
     for lengths, times in plan_sequences(counts, capacity):
@@ -172,12 +212,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             taken[length] += times
             at += length
         sequence += times
-    spark = pieces.sparkSession
-    # A plan has at most one pattern per length, which bounds this table.
-    dealt = F.broadcast(spark.createDataFrame(slots, "length long, _from long, _to long, _sequence long, offset long"))
-    order = Window.partitionBy("length", "_part").orderBy(*(c for c in pieces.columns if c != "length"))
-    ranked = (parts.withColumn("_rank", F.row_number().over(order))
-              .join(F.broadcast(offsets), ["length", "_part"])
-              .withColumn("_rank", F.col("_rank") - 1 + F.col("_before")))
-    return (ranked.join(dealt, "length").where("_rank >= _from AND _rank < _to")
-            .select(*pieces.columns, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"))
+    # The number of patterns is bounded by that of lengths, which bounds this table.
+    dealt = F.broadcast(spark.createDataFrame(slots, "length long, first long, end long, sequence long, offset long"))
+    order = Window.partitionBy("length", "part").orderBy(*(f"piece.`{c}`" for c in pieces.columns if c != "length"))
+    ranked = (parts.withColumn("place", F.row_number().over(order))
+              .join(F.broadcast(offsets), ["length", "part"])
+              .withColumn("place", F.col("place") - 1 + F.col("before")))
+    return (ranked.join(dealt, "length").where("place >= first AND place < end")
+            .select("piece.*", (F.col("sequence") + F.col("place") - F.col("first")).alias("sequence_id"), "offset"))

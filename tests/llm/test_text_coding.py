@@ -99,3 +99,57 @@ def test_packed_pieces_are_gapless(spark):
 def test_nothing_packs_to_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, piece int, start long, length long")
     assert packing.pack(empty).count() == 0
+
+
+def best_fit_decreasing(lengths, capacity):
+    """Sequences needed when each piece goes where it leaves the least room, longest first."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((room for room in rooms if room >= length), default=None)
+        if room is None:
+            room = capacity
+        else:
+            rooms.remove(room)
+        rooms.append(room - length)
+    return len(rooms)
+
+
+def test_plans_need_no_more_sequences_than_best_fit():
+    rng = random.Random(5)
+    for _ in range(100):
+        capacity = rng.choice([12, 40, 100])
+        least = rng.randint(1, capacity // 3)
+        lengths = [rng.randint(least, rng.choice([capacity // 2, capacity])) for _ in range(rng.randint(1, 120))]
+        plan = packing.plan_sequences(Counter(lengths), capacity)
+        assert Counter(length for pattern, times in plan for length in pattern * times) == Counter(lengths)
+        assert all(sum(pattern) <= capacity for pattern, _ in plan)
+        assert sum(times for _, times in plan) <= best_fit_decreasing(lengths, capacity)
+
+
+def fewest_sequences(lengths, capacity):
+    """The optimum, by trying every place for every piece."""
+    def place(at, rooms):
+        if at == len(lengths):
+            return len(rooms)
+        options = {room: place(at + 1, [*rooms[:i], room - lengths[at], *rooms[i + 1:]])
+                   for i, room in enumerate(rooms) if room >= lengths[at]}
+        return min([*options.values(), place(at + 1, [*rooms, capacity - lengths[at]])])
+
+    return place(0, [])
+
+
+def test_small_plans_are_optimal():
+    rng = random.Random(6)
+    for _ in range(40):
+        lengths = [rng.randint(2, 12) for _ in range(7)]
+        assert sum(times for _, times in packing.plan_sequences(Counter(lengths), 20)) == fewest_sequences(lengths, 20)
+
+
+def test_packing_replaces_and_keeps_columns_of_clashing_names(spark):
+    rows = [(at % 5, 10 if at % 3 else 4, -1, "a", "b", "c") for at in range(60)]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, offset long, part string, place string, first string")
+    packed = packing.pack(pieces, capacity=10).toPandas()
+    assert list(packed.columns) == ["doc_id", "length", "part", "place", "first", "sequence_id", "offset"]
+    assert len(packed) == 60 and set(packed.part) == {"a"} and set(packed.place) == {"b"}
+    assert packed.groupby("sequence_id").length.sum().max() <= 10 and packed.sequence_id.nunique() == 50
+    assert len(packed[["sequence_id", "offset"]].drop_duplicates()) == 60
