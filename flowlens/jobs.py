@@ -35,6 +35,7 @@ from flowlens.sources.versions import FlowVersions
 from flowlens.streaming import address_days
 from flowlens.streaming import export as stream_export
 from flowlens.streaming import ingest as stream_ingest
+from flowlens.streaming import heavy_talkers
 from flowlens.streaming import metrics as stream_metrics
 from flowlens.streaming import panels
 from flowlens.streaming import refresh
@@ -664,3 +665,8 @@ def range_panels(spark, tables_dir):
 def stream_exporter_silence(spark, tables_dir):
     """Silences of exporters, followed on the flow stream to its end."""
     return silence.run_exporter_silence(spark, tables_dir)
+
+
+def hourly_heavy_talkers(spark, tables_dir):
+    """The ten busiest sources of every hour, named by sketches of the flow stream."""
+    return heavy_talkers.run_heavy_talkers(spark, tables_dir, _flows(spark, tables_dir))

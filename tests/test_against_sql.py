@@ -11,7 +11,7 @@ from sqlcheck import assert_same, duck
 
 MODULES = ["plans.catalog", "plans.overview", "plans.attacks", "plans.health", "plans.asn", "plans.cgnat", "plans.links",
            "plans.incidents", "plans.ingest", "plans.operations", "plans.gaps", "plans.circuits", "streaming.metrics", "streaming.ingest",
-           "streaming.silence", "streaming.address_days"]
+           "streaming.silence", "streaming.heavy_talkers", "streaming.address_days"]
 # Streaming jobs replay the whole table through checkpointed queries; they are checked
 # on the small table set only.
 SLOW = "streaming."
