@@ -6,7 +6,8 @@ checkpointed job to the end of a stored table and returns the written result.
 
 Late rows: every job keeps a watermark of ``lateness`` (6 hours by default) on
 TimeReceived, so rows arriving up to that late still update their windows, and
-state for older windows is dropped.
+state for older windows is dropped.  Alerts on long sliding windows keep stored totals
+instead of such state (``flowlens.streaming.sliding``).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from flowlens.operators.topk_groups import top_k_per_group
 from flowlens.plans.attacks import BRUTE_FORCE_PORTS
 from flowlens.sources.tables import read_flow_stream
 from flowlens.streaming.runner import StreamRun, batch_sink, before_end, keep_marker, table_sink, write_batch
+from flowlens.streaming.sliding import SlidingAlert, run_sliding_alert
 
 LATENESS = "6 hours"
 # HLL sketch size (2^14 registers, ~0.8 % error; exact-ish list mode for small groups).
@@ -52,14 +54,11 @@ def minute_totals_stream(flows: DataFrame, key: str) -> DataFrame:
     return agg.select(F.col("window.start").alias("minute"), key, "bytes", "flows")
 
 
-def ddos_15m_stream(flows: DataFrame, min_sources: int = 100) -> DataFrame:
+def ddos_15m_alert(min_sources: int = 100) -> SlidingAlert:
     """Sliding 15-minute windows every minute: (destination, port) pairs whose
     estimated distinct sources exceed ``min_sources``."""
-    agg = flows.groupBy(F.window("TimeReceived", "15 minutes", "1 minute"), "DstAddr", "DstPort").agg(
-        distinct_estimate("SrcAddr").alias("sources"), F.count(F.lit(1)).alias("flows"),
-        F.sum("Packets").alias("packets"))
-    return agg.filter(F.col("sources") > min_sources).select(
-        F.col("window.start").alias("window_start"), "DstAddr", "DstPort", "sources", "flows", "packets")
+    return SlidingAlert(length=900, step=60, keys=("DstAddr", "DstPort"), counted="SrcAddr", least=min_sources,
+                        alarming=F.col("distinct") > min_sources, summed={"packets": "Packets"})
 
 
 def port_scan_1h_stream(flows: DataFrame, min_ports: int = 50, min_attempts: int = 500) -> DataFrame:
@@ -137,7 +136,8 @@ def run_top_protocols_minute(spark: SparkSession, tables_dir: str, run: StreamRu
 
 def run_ddos_15m(spark: SparkSession, tables_dir: str, min_sources: int = 100,
                  run: StreamRun | None = None) -> DataFrame:
-    return _run_file_job(spark, tables_dir, "stream_ddos_15m", lambda s: ddos_15m_stream(s, min_sources), run=run)
+    found = run_sliding_alert(run or StreamRun(spark, "stream_ddos_15m"), read_flow_stream(spark, tables_dir), ddos_15m_alert(min_sources))
+    return found.select("window_start", "DstAddr", "DstPort", F.col("distinct").alias("sources"), "flows", "packets")
 
 
 def run_port_scan_1h(spark: SparkSession, tables_dir: str, min_ports: int = 50,
