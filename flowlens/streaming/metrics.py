@@ -25,14 +25,6 @@ from flowlens.streaming.runner import StreamRun, batch_sink, before_end, keep_ma
 from flowlens.streaming.sliding import SlidingAlert, run_sliding_alert
 
 LATENESS = "6 hours"
-# HLL sketch size (2^14 registers, ~0.8 % error; exact-ish list mode for small groups).
-SKETCH_LG_K = 14
-
-
-def distinct_estimate(col: str):
-    """Mergeable distinct-count estimate whose state grows with the group only up to
-    its fixed sketch size (compact list mode for small groups)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
 
 
 def watermarked(stream: DataFrame, lateness: str = LATENESS, time_col: str = "TimeReceived") -> DataFrame:
@@ -61,13 +53,11 @@ def ddos_15m_alert(min_sources: int = 100) -> SlidingAlert:
                         alarming=F.col("distinct") > min_sources, summed={"packets": "Packets"})
 
 
-def port_scan_1h_stream(flows: DataFrame, min_ports: int = 50, min_attempts: int = 500) -> DataFrame:
+def port_scan_1h_alert(min_ports: int = 50, min_attempts: int = 500) -> SlidingAlert:
     """Sliding one-hour windows every 5 minutes: sources with many estimated distinct
     destination ports or many attempts."""
-    agg = flows.groupBy(F.window("TimeReceived", "1 hour", "5 minutes"), "SrcAddr").agg(
-        distinct_estimate("DstPort").alias("ports"), F.count(F.lit(1)).alias("attempts"))
-    return agg.filter((F.col("attempts") > min_attempts) | (F.col("ports") > min_ports)).select(
-        F.col("window.start").alias("window_start"), "SrcAddr", "ports", "attempts")
+    return SlidingAlert(length=3600, step=300, keys=("SrcAddr",), counted="DstPort", least=min(min_ports, min_attempts),
+                        alarming=(F.col("flows") > min_attempts) | (F.col("distinct") > min_ports), summed={})
 
 
 def brute_sessions_stream(flows: DataFrame, ports: Sequence[int] = BRUTE_FORCE_PORTS, gap: str = "10 minutes",
@@ -140,10 +130,11 @@ def run_ddos_15m(spark: SparkSession, tables_dir: str, min_sources: int = 100,
     return found.select("window_start", "DstAddr", "DstPort", F.col("distinct").alias("sources"), "flows", "packets")
 
 
-def run_port_scan_1h(spark: SparkSession, tables_dir: str, min_ports: int = 50,
+def run_port_scan_1h(spark: SparkSession, tables_dir: str, min_ports: int = 50, min_attempts: int = 500,
                      run: StreamRun | None = None) -> DataFrame:
-    return _run_file_job(spark, tables_dir, "stream_port_scan_1h", lambda s: port_scan_1h_stream(s, min_ports),
-                         run=run)
+    found = run_sliding_alert(run or StreamRun(spark, "stream_port_scan_1h"), read_flow_stream(spark, tables_dir),
+                              port_scan_1h_alert(min_ports, min_attempts))
+    return found.select("window_start", "SrcAddr", F.col("distinct").alias("ports"), F.col("flows").alias("attempts"))
 
 
 def run_brute_sessions(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:

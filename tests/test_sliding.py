@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from flowlens.streaming.metrics import run_ddos_15m
+from flowlens.streaming.metrics import run_ddos_15m, run_port_scan_1h
 from flowlens.streaming.runner import StreamRun
 
 HOUR = 3600
@@ -34,17 +34,20 @@ def windows(rows, length, step, key, value):
 
 @pytest.mark.parametrize("parts", [[FIRST + SECOND], [FIRST, SECOND]])
 def test_alerts_equal_a_count_of_every_window(spark, tmp_path, parts):
-    folder, floods = str(tmp_path), StreamRun(spark, "floods")
+    folder, floods, scans = str(tmp_path), StreamRun(spark, "floods"), StreamRun(spark, "scans")
     for rows in parts:
         store(spark, folder, rows)
-        got = [run_ddos_15m(spark, folder, run=StreamRun(spark, "", base=floods.base)).collect()]
+        got = [run_ddos_15m(spark, folder, run=StreamRun(spark, "", base=floods.base)).collect(),
+               run_port_scan_1h(spark, folder, run=StreamRun(spark, "", base=scans.base)).collect()]
     rows = FIRST + SECOND
     second = lambda row: int(row.window_start.timestamp()) - 1704067200
     assert sorted((second(r), r.DstAddr, r.DstPort, r.sources, r.flows, r.packets) for r in got[0]) == sorted(
         (*key, sources, n, 3 * n) for key, (sources, n) in windows(rows, 900, 60, (2, 3), 1).items() if sources > 100)
+    assert sorted((second(r), r.SrcAddr, r.ports, r.attempts) for r in got[1]) == sorted(
+        (*key, ports, n) for key, (ports, n) in windows(rows, 3600, 300, (1,), 3).items() if ports > 50 or n > 500)
 
 
-@pytest.mark.parametrize("job", [run_ddos_15m])
+@pytest.mark.parametrize("job", [run_ddos_15m, run_port_scan_1h])
 def test_no_more_is_kept_than_flows_came(spark, small_dir, job):
     run = StreamRun(spark, "kept")
     job(spark, small_dir, run=run)
