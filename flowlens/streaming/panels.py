@@ -30,7 +30,9 @@ PANELS = {
     "suspicious_flows": (["SrcAddr", "DstAddr", "DstPort", "Proto"], "flows", 20),
     "traffic_timeline": (["hour"], None, max(RANGES) + 1),
 }
-KEYS = ["grain", "until", "input", "output", "panel", *ITEM]
+#: What the stored totals tell apart; every panel's items follow from them.
+KEYS = ["grain", "until", "input", "output", "quic", *ITEM]
+SIDES = ("both", "input", "output")
 
 
 def _next(seconds: int) -> Column:
@@ -43,22 +45,31 @@ def _summed(totals: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def panel_totals(flows: DataFrame) -> DataFrame:
-    """Flows and bytes of every panel's items, by minute and by hour (column grain, in seconds)."""
-    shown = {"geo_share": known_text("SrcCountry"), "top_port_services": F.col("DstPort") > 0, "suspicious_flows": ~is_quic()}
-    values = {name: utc_hour() if name == "hour" else F.col(name) for name in ITEM}
-    items = [F.when(shown.get(panel, F.lit(True)), F.struct(F.lit(panel).alias("panel"), *(
-        (values[name] if name in used else F.lit(None)).cast(kind).alias(name) for name, kind in ITEM.items())))
-        for panel, (used, _, _) in PANELS.items()]
+    """Flows and bytes by minute and by hour (column grain, in seconds) of all that panels tell apart.
+
+    One row serves every panel, so hardly more rows are stored than flows came, however
+    many panels there are.
+    """
     external = {"input": "InIfBoundary", "output": "OutIfBoundary"}
-    rows = flows.select(_next(60).alias("minute"), "Bytes", F.explode(F.array_compact(F.array(*items))).alias("item"),
-                        *(F.coalesce(F.col(c) == "external", F.lit(False)).alias(side) for side, c in external.items()))
-    minutes = rows.select(F.lit(60).alias("grain"), F.col("minute").alias("until"), "input", "output", "item.*",
-                          F.lit(1).cast("long").alias("flows"), F.col("Bytes").alias("bytes"))
-    minutes = _summed(minutes, KEYS)
+    items = {name: (utc_hour() if name == "hour" else F.col(name)).cast(kind).alias(name) for name, kind in ITEM.items()}
+    rows = flows.select(_next(60).alias("until"), *items.values(),
+                        *(F.coalesce(F.col(c) == "external", F.lit(False)).alias(side) for side, c in external.items()),
+                        is_quic().alias("quic"),
+                        F.lit(1).cast("long").alias("flows"), F.col("Bytes").alias("bytes"))
+    minutes = _summed(rows, KEYS[1:]).withColumn("grain", F.lit(60))
     hours = minutes.withColumns({"grain": F.lit(3600), "until": F.ceil(F.col("until") / 3600) * 3600})
     return minutes.unionByName(_summed(hours, KEYS))
 
 
+def _panel_items() -> Column:
+    """The items of all panels that a stored total counts for."""
+    shown = {"geo_share": known_text("SrcCountry"), "top_port_services": F.col("DstPort") > 0, "suspicious_flows": ~F.col("quic")}
+    return F.array_compact(F.array(*(
+        F.when(shown.get(panel, F.lit(True)), F.struct(F.lit(panel).alias("panel"), *(
+            (F.col(name) if name in used else F.lit(None)).cast(kind).alias(name) for name, kind in ITEM.items())))
+        for panel, (used, _, _) in PANELS.items())))
+
+
 def range_panels(totals: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of all panels for each range and direction, ranked as the panel chooses them."""
     end = int(as_of.timestamp())
@@ -66,15 +77,16 @@ def range_panels(totals: DataFrame, as_of: datetime) -> DataFrame:
     cut = [-(-border // 3600) * 3600 for border in borders if border % 3600]
     in_cut_hour = (F.ceil(F.col("until") / 3600) * 3600).isin(cut) if cut else F.lit(False)
     used = totals.where((F.col("until") > borders[-1]) & (F.col("until") <= end) & (F.col("grain") == F.when(in_cut_hour, 60).otherwise(3600)))
-    # Each total counts once, in the shortest range that holds it; longer ranges then take it over.
-    age = F.when(F.lit(False), 0)
-    for hours, border in zip(RANGES, borders[1:]):
-        age = age.when(F.col("until") > border, hours)
-    by_age = _summed(used.withColumn("age", age), ["age", "input", "output", "panel", *ITEM])
-    ranges = F.filter(F.array(*map(F.lit, RANGES)), lambda hours: hours >= F.col("age"))
-    sides = F.array_compact(F.array(F.lit("both"), F.when(F.col("input"), "input"), F.when(F.col("output"), "output")))
-    tiles = by_age.withColumn("hours", F.explode(ranges)).withColumn("direction", F.explode(sides))
-    items = _summed(tiles, ["hours", "direction", "panel", *ITEM])
+    # One shuffle sums each item for all ranges and directions at once.
+    tiles = [(hours, side, (F.col("until") > border) & (F.lit(True) if side == "both" else F.col(side)))
+             for hours, border in zip(RANGES, borders[1:]) for side in SIDES]
+    sums = [F.sum(F.when(counts, F.col(name))).alias(f"{name}_{hours}_{side}") for hours, side, counts in tiles for name in ("flows", "bytes")]
+    items = (used.select("until", "input", "output", "flows", "bytes", F.explode(_panel_items()).alias("item"))
+             .select("*", "item.*").groupBy("panel", *ITEM).agg(*sums)
+             .select("panel", *ITEM, F.inline(F.array(*(
+                 F.struct(F.lit(hours).alias("hours"), F.lit(side).alias("direction"), F.col(f"flows_{hours}_{side}").alias("flows"),
+                          F.col(f"bytes_{hours}_{side}").alias("bytes")) for hours, side, _ in tiles))))
+             .where(F.col("flows").isNotNull()))
     items = items.where((F.col("panel") != "suspicious_flows") | (F.col("flows") > 100) | (F.col("bytes") > 10 ** 9))
 
     measure, shown, text = (F.when(F.lit(False), None) for _ in range(3))

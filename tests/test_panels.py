@@ -42,3 +42,11 @@ def test_panels_equal_their_analyses(spark, small_dir, as_of):
             found = sorted((r for r in rows if (r["hours"], r["direction"], r["panel"]) == (hours, direction, panel)), key=lambda r: r["rank"])
             assert [r["rank"] for r in found] == list(range(1, len(items) + 1)), (panel, hours, direction)
             assert [(r["item"], r["flows"]) for r in found] == items, (panel, hours, direction)
+
+
+def test_one_total_serves_all_panels(spark, small_dir):
+    run = StreamRun(spark, "panels")
+    run_range_panels(spark, small_dir, "2024-01-08 00:00:00", run=run)
+    flows = spark.read.parquet(os.path.join(small_dir, "flow_records.parquet")).count()
+    # One row by minute and one by hour at most.
+    assert 0 < spark.read.parquet(f"{run.base}/totals").count() <= 2 * flows
