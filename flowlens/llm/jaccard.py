@@ -23,8 +23,9 @@ from flowlens.operators.components import connected_components
 
 #: Rare shingles that two similar documents must share, if they are long enough.
 COMMON = 8
-#: A shingle is frequent if over one document in so many holds it; the list of frequent ones thus has a bounded size.
-FREQUENT_IN = 1_000
+#: Cells that count shingles, and the parts in which they are added up.
+COUNT_CELLS = 1 << 20
+COUNT_PARTS = 256
 #: Ids that are sent to every executor, at most.
 BROADCAST_IDS = 1_000_000
 #: Rounds that form groups, at most; what they leave apart is compared all the same.
@@ -58,6 +59,11 @@ def _shares(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    """Cells of ``COUNT_CELLS`` that hashes fall into."""
+    return (shingles >> np.uint64(32)).view(np.int64) % COUNT_CELLS
+
+
 def parities(shingles: np.ndarray) -> np.ndarray:
     """For each of the cells that hashes fall into, whether it holds an odd number of
     shingles.  Two sets differ in at least as many shingles as their parities in bits."""
@@ -65,30 +71,33 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(bool)).view(np.int64)
 
 
-def frequent_shingles(documents: DataFrame, text_column: str, shingle_words: int) -> np.ndarray:
-    """Hashes of frequent shingles, the rarest first.
+def shingle_counts(documents: DataFrame, text_column: str, shingle_words: int) -> np.ndarray:
+    """Shingles of all documents by cell, into which their hashes fall.
 
-    Each batch of documents counts the shingles that it holds more than once, so a
-    shingle in more documents than there are batches is always counted.
+    This tells the shingles of many documents from rare ones in a fixed size.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(COUNT_CELLS, np.int64)
         for batch in batches:
-            sets = [shingle_set(text, shingle_words) for chunk in text_chunks(batch.column(0)) for text in chunk]
-            shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+            for chunk in text_chunks(batch.column(0)):
+                sets = [shingle_set(text, shingle_words) for text in chunk]
+                cells += np.bincount(_cell(np.concatenate(sets)), minlength=COUNT_CELLS)
+        parts = [part.tobytes() for part in np.split(cells, COUNT_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "cells"])
 
-    counts = documents.select(text_column).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") * FREQUENT_IN > documents.count()).toPandas().sort_values(["n", "shingle"])
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(cells.as_py(), np.int64) for cells in table["cells"])
+        return pa.table({"part": table["part"][:1], "cells": pa.array([total.tobytes()], pa.binary())})
 
+    schema = "part int, cells binary"
+    parts = documents.select(text_column).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    return np.frombuffer(b"".join(part.cells for part in sorted(parts)) or bytes(8 * COUNT_CELLS), np.int64)
 
-def signature(text: str | Column, shingle_words: int, percent: int, frequent: np.ndarray) -> Column:
-    """struct(n, digest, parity, rare) of a text column: the size of its shingle set, a
-    digest of the set (null without words), its parities, and its rarest shingles, frequent
-    ones last.  Similar sets share ``COMMON`` of the latter, or all that small sets must share."""
-    order = np.argsort(frequent)
-    ordered = frequent[order]
 
+def signature(text: str | Column, shingle_words: int, percent: int, counts: np.ndarray) -> Column:
+    """struct(n, digest, parity, rare) of a text column: the size of its shingle set, a
+    digest of the set (null without words), its parities, and its rarest shingles by
+    ``counts``.  Similar sets share ``COMMON`` of the latter, or all that small sets must share."""
     def sign(texts: pa.Array) -> pa.Array:
         sizes, digests, parity, rare = [], [], [], []
         for chunk in text_chunks(texts):
@@ -97,10 +106,7 @@ def signature(text: str | Column, shingle_words: int, percent: int, frequent: np
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 parity.append(parities(shingles))
-                if len(ordered):
-                    at = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
-                    rank = np.where(ordered[at] == shingles, order[at], -1)
-                    shingles = shingles[np.argsort(rank, kind="stable")]
+                shingles = shingles[np.argsort(counts[_cell(shingles)], kind="stable")]
                 shared = _shares(len(shingles), percent)
                 rare.append(shingles[:len(shingles) - shared + min(COMMON, shared)].view(np.int64))
         ends = np.cumsum([0, *map(len, rare)])
@@ -124,9 +130,9 @@ def shingles(text: str | Column, shingle_words: int) -> Column:
     return arrow_udf(list_all, "array<long>")(text)
 
 
-def _needed(n: Column, low: Column, high: Column, percent: int) -> Column:
-    """Rare shingles that a set of n finds at least in a group of sets of low to high
-    shingles, if one of them is similar; null if none has a fitting size.
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """Rare shingles that a set of n shares at least with a similar one of m, or with a
+    group that holds it; null if no such sets are similar.
 
     Beyond its rare shingles a set has only so many others to share, which leaves the
     rest of the overlap to the rare ones.
@@ -135,13 +141,8 @@ def _needed(n: Column, low: Column, high: Column, percent: int) -> Column:
         shared = F.ceil(size * percent / 100)
         return shared - F.least(F.lit(COMMON), shared)
 
-    def needed(size: Column) -> Column:
-        return F.ceil((n + size) * percent / (100 + percent)) - F.greatest(others(n), others(size))
-
-    low, high = F.greatest(low, F.ceil(n * percent / 100)), F.least(high, F.floor(n * 100 / percent))
-    # Between both ends only rounding can ask for less.
-    least = F.least(needed(low), needed(high)) - F.when(low < high, 2).otherwise(0)
-    return F.when(low <= high, F.greatest(least, F.lit(1)))
+    least = F.ceil((n + m) * percent / (100 + percent)) - F.greatest(others(n), others(m))
+    return F.when(100 * F.least(n, m) >= percent * F.greatest(n, m), F.greatest(least, F.lit(1)))
 
 
 def _of_ids(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def _linked(pairs: DataFrame, signed: DataFrame, documents: DataFrame, shingle_w
 def _grouped(rare: DataFrame, links: DataFrame) -> DataFrame:
     """The rare shingles with the group that links put their document in."""
     return (rare.join(connected_components(links), "node", "left")
-            .select("node", "n", "shingle", F.coalesce("root", "node").alias("group")).checkpoint())
+            .select(*rare.columns, F.coalesce("root", "node").alias("group")).checkpoint())
 
 
 def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 85, id_column: str = "doc_id",
@@ -191,24 +192,32 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
     don't matter.
     """
     documents = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    frequent = frequent_shingles(documents, "text", shingle_words)
-    signed = documents.select("id", signature("text", shingle_words, percent, frequent).alias("s")).select("id", "s.*").checkpoint()
+    counts = shingle_counts(documents, "text", shingle_words)
+    signed = documents.select("id", signature("text", shingle_words, percent, counts).alias("s")).select("id", "s.*").checkpoint()
     first = signed.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "rare")).alias("s")).select("digest", "s.*")
 
+    # Shingles that nobody else holds say how far a document is from all others; the more holders the rest has, the more
+    # central the document is among its near copies.
     rare = first.select(F.col("id").alias("node"), "n", F.explode("rare").alias("shingle"))
-    holders = F.count("*").over(Window.partitionBy("shingle"))
-    rare = rare.withColumn("holders", holders).where("holders > 1").drop("holders").checkpoint()
-
-    # Groups: in each round, documents are compared with a few holders of most of their rare shingles, chosen at random
-    # and for all holders alike, so that near copies gather around the same ones.
+    holders, own = F.count("*").over(Window.partitionBy("shingle")), Window.partitionBy("node")
+    rare = (rare.withColumn("holders", holders).where("holders > 1")
+            .select("node", "n", "shingle", F.count("*").over(own).cast("int").alias("held"),
+                    (F.sum("holders").over(own) / F.col("n")).cast("float").alias("central")).checkpoint())
+
+    # Groups: in each round, documents are compared with a few holders of most of their rare shingles, the most central one
+    # and others chosen at random, for all holders alike, so that near copies gather around the same ones.
+    needed = _needed(F.col("n"), F.col("m"), percent)
     links, member = None, rare.withColumn("group", F.col("node"))
     for turn in range(MOST_ROUNDS):
         holder = F.struct(F.col("node").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-        chosen = F.array(*(F.min_by(holder, F.xxhash64("node", F.lit(turn * CENTRES + i))).over(Window.partitionBy("shingle"))
-                           for i in range(CENTRES)))
-        likely = (member.withColumn("chosen", chosen).select("node", "n", "group", F.inline(F.array_distinct("chosen")))
+        at_random = [F.xxhash64("node", F.lit(turn * CENTRES + i)) for i in range(CENTRES)]
+        order = [F.struct(-F.col("central"), at_random[0]), *at_random[1:]]
+        chosen = F.array(*(F.min_by(holder, key).over(Window.partitionBy("shingle")) for key in order))
+        # Dealt out first, so that the keys above are not shuffled.
+        likely = (member.repartition("shingle").withColumn("chosen", chosen)
+                  .select("node", "n", "group", F.inline(F.array_distinct("chosen")))
                   .where("group <> other").groupBy("node", "n", "b", "m").count()
-                  .where(F.col("count") >= _needed(F.col("n"), F.col("m"), F.col("m"), percent))
+                  .where(F.col("count") >= needed)
                   .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint())
         new = _linked(likely, signed, documents, shingle_words, percent)
         tried, found = likely.count(), new.count()
@@ -218,14 +227,17 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
         if 20 * found <= tried:
             break
 
-    # The matrix of shingles and groups, and the groups whose union holds enough of a document's rare shingles.
-    sizes = member.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    matrix = member.select("shingle", "group").distinct().join(sizes, "group").withColumnRenamed("group", "other")
-    opened = (member.join(matrix, "shingle").where("other < group").groupBy("node", "n", "other", "low", "high").count()
-              .where(F.col("count") >= _needed(F.col("n"), F.col("low"), F.col("high"), percent)).select("node", "other").checkpoint())
-    inside = member.select("shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"))
-    pairs = (member.join(opened, "node").join(inside, ["shingle", "other"]).groupBy("node", "n", "b", "m").count()
-             .where(F.col("count") >= _needed(F.col("n"), F.col("m"), F.col("m"), percent)))
+    # The matrix of shingles and groups, whose members of one size m count as a group here, and the groups whose union holds
+    # enough of a document's rare shingles.  Where either side shares too few with all others together, nothing is joined.
+    inside = member.select(F.col("shingle").alias("s"), F.col("group").alias("other"), F.col("n").alias("m"),
+                           F.col("node").alias("b"), F.col("held").alias("most"))
+    matrix = inside.groupBy("other", "m", "s").agg(F.max("most").alias("most"))
+    enough = F.least("held", "most") >= needed
+    opened = (member.join(matrix, (F.col("shingle") == F.col("s")) & (F.col("other") < F.col("group")) & enough)
+              .groupBy("node", "n", "other", "m").count().where(F.col("count") >= needed).select("node", "other", "m").checkpoint())
+    pairs = (member.join(opened, "node").withColumnsRenamed({"other": "g", "m": "size"})
+             .join(inside, (F.col("shingle") == F.col("s")) & (F.col("g") == F.col("other")) & (F.col("size") == F.col("m")) & enough)
+             .groupBy("node", "n", "b", "m").count().where(F.col("count") >= needed))
     links = links.union(_linked(pairs.select(F.col("node").alias("a"), "b"), signed, documents, shingle_words, percent))
 
     roots = connected_components(links)

@@ -57,6 +57,22 @@ def test_jaccard_groups_equal_comparing_all(documents):
     assert len(set(root)) < len(root) - 10
 
 
+def test_copies_that_are_alike_only_through_their_original_are_not_all_compared(spark, monkeypatch):
+    pick = random.Random(12)
+    original = [f"w{i}" for i in range(150)]
+    copies = [original]
+    for _ in range(400):
+        copies.append(list(original))
+        for at in (pick.randrange(4, 70), pick.randrange(80, 146)):
+            copies[-1][at] = f"x{pick.random()}"
+    pick.shuffle(copies)
+    compared, linked = [], jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(copies)], "doc_id long, text string")
+    assert {r.component_id for r in jaccard.similar_groups(rows).collect()} == {0}
+    assert sum(compared) < 10 * len(copies)
+
+
 def test_spelling_variants_equal_comparing_all(documents):
     counts = Counter()
     for i, text in enumerate(TEXTS):
