@@ -180,6 +180,36 @@ def _grouped(rare: DataFrame, links: DataFrame) -> DataFrame:
             .select(*rare.columns, F.coalesce("root", "node").alias("group")).checkpoint())
 
 
+def _met(member: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), some repeated, of documents from two groups, with all that share as many rare shingles as similar ones.
+
+    ``member`` has the rare shingles (node, n, shingle, held) with the document's group.
+    """
+    needed = _needed(F.col("n"), F.col("m"), percent)
+    enough = F.least("held", "most") >= needed
+
+    # The matrix of shingles and groups, whose members of one size m count as a group here, and the groups whose union holds
+    # enough of a document's rare shingles.  Where either side shares too few with all others together, nothing is joined.
+    inside = member.select(F.col("shingle").alias("s"), F.col("group").alias("other"), F.col("n").alias("m"),
+                           F.col("node").alias("b"), F.col("held").alias("most"))
+    matrix = inside.groupBy("other", "m", "s").agg(F.max("most").alias("most"), F.count("*").alias("holders"),
+                                                   F.min("b").alias("b"), F.max("b").alias("last"))
+    opened = (member.join(matrix, (F.col("shingle") == F.col("s")) & (F.col("other") < F.col("group")) & enough)
+              .groupBy("node", "n", "other", "m").agg(F.count("*").alias("found"), F.min("b").alias("b"), F.max("last").alias("last"))
+              .where(F.col("found") >= needed).checkpoint())
+
+    # A member that alone holds what was found is the only one to compare.  Of several, a similar one holds all but
+    # found - needed of these shingles, so it is among the holders of any found - needed + 1: those with the fewest holders.
+    several = opened.where("b < last").select("node", F.col("other").alias("g"), F.col("m").alias("size"), "found")
+    in_group = (F.col("shingle") == F.col("s")) & (F.col("g") == F.col("other")) & (F.col("size") == F.col("m")) & enough
+    fewest_first = F.row_number().over(Window.partitionBy("node", "g", "size").orderBy("holders", "shingle"))
+    asked = (member.select("node", "n", "held", "shingle").join(several, "node").join(matrix.drop("b", "last"), in_group)
+             .withColumn("turn", fewest_first).where(F.col("turn") <= F.col("found") - needed + 1)
+             .select("node", "n", "held", "shingle", "g", "size"))
+    return (opened.where("b = last").select(F.col("node").alias("a"), "b")
+            .union(asked.join(inside, in_group).select(F.col("node").alias("a"), "b")))
+
+
 def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int = 85, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """One row (id, n_shingles, component_id) per document.
@@ -227,18 +257,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = 4, percent: int =
         if 20 * found <= tried:
             break
 
-    # The matrix of shingles and groups, whose members of one size m count as a group here, and the groups whose union holds
-    # enough of a document's rare shingles.  Where either side shares too few with all others together, nothing is joined.
-    inside = member.select(F.col("shingle").alias("s"), F.col("group").alias("other"), F.col("n").alias("m"),
-                           F.col("node").alias("b"), F.col("held").alias("most"))
-    matrix = inside.groupBy("other", "m", "s").agg(F.max("most").alias("most"))
-    enough = F.least("held", "most") >= needed
-    opened = (member.join(matrix, (F.col("shingle") == F.col("s")) & (F.col("other") < F.col("group")) & enough)
-              .groupBy("node", "n", "other", "m").count().where(F.col("count") >= needed).select("node", "other", "m").checkpoint())
-    pairs = (member.join(opened, "node").withColumnsRenamed({"other": "g", "m": "size"})
-             .join(inside, (F.col("shingle") == F.col("s")) & (F.col("g") == F.col("other")) & (F.col("size") == F.col("m")) & enough)
-             .groupBy("node", "n", "b", "m").count().where(F.col("count") >= needed))
-    links = links.union(_linked(pairs.select(F.col("node").alias("a"), "b"), signed, documents, shingle_words, percent))
+    met = _met(member, percent).distinct()
+    links = links.union(_linked(met, signed, documents, shingle_words, percent))
 
     roots = connected_components(links)
     classes = (signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("node")).join(roots, "node", "left")

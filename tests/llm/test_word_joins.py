@@ -73,6 +73,18 @@ def test_copies_that_are_alike_only_through_their_original_are_not_all_compared(
     assert sum(compared) < 10 * len(copies)
 
 
+def test_documents_meet_few_members_of_a_large_group_but_all_that_may_be_alike(spark):
+    pick = random.Random(3)
+    rare = {node: {*range(21), 100 + node % 150, *pick.sample(range(100, 250), 2)} for node in range(300)}
+    rows = [(node, 200, shingle, len(held), 0 if node < 150 else node) for node, held in rare.items() for shingle in held]
+    member = spark.createDataFrame(rows, "node long, n long, shingle long, held int, group long")
+    met = [tuple(pair) for pair in jaccard._met(member, 85).collect()]
+    # Two sets of 200 share at least 184 shingles if they are alike, and at most 162 of those are not among the rare ones.
+    alike = {(a, b) for a in range(150, 300) for b in range(a) if len(rare[a] & rare[b]) >= 22}
+    assert len(alike) > 500 and alike <= set(met)
+    assert len(met) < 30 * 150
+
+
 def test_spelling_variants_equal_comparing_all(documents):
     counts = Counter()
     for i, text in enumerate(TEXTS):
