@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
 
+from flowlens.llm import letter_words
+
 #: Words whose ids a worker keeps at most; then it forgets those it met only once.
 MAX_WORDS = 500_000
 
@@ -28,14 +29,10 @@ class WordTokenizer:
         whole = self.tokenizer.encode("a b \n c", add_special_tokens=False).ids
         if whole != [i for word in "abc" for i in self.tokenizer.encode(word, add_special_tokens=False).ids]:
             raise ValueError("the tokenizer keeps white space; its texts can't be encoded word by word")
-        # Where case and a closing mark don't change a word's ids, "The" and "the," need no runs of their own.
-        the, mark = self._encode_all(["the", "."])
+        # Where case doesn't change a word's ids, "The" needs no run of its own.
         self.folds_case = self._encode_all(["THE", "É"]) == self._encode_all(["the", "é"])
-        self.closing = {m: self._encode_all([m])[0] for m in ".,"} if self._encode_all(["the."]) == [the + mark] else {}
-        # Words in normal form need no normalising, which takes much of an encoding's time.
         steps = json.loads(definition)
-        normal = {step["type"] for step in (steps["normalizer"] or {}).get("normalizers", [])} <= {"NFC", "Lowercase", "Replace"}
-        self.lines = Tokenizer.from_str(json.dumps(steps | {"normalizer": None})) if normal and self.folds_case else self.tokenizer
+        self.merges = letter_words.LetterMerges(steps) if letter_words.fits(steps) else None
         self.known: dict[str, bytes] = {}
         self.repeated: set[str] = set()
 
@@ -43,19 +40,17 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of each word; lower-case words of letters alone are encoded as one line,
-        which the tokenizer itself splits into them."""
-        letters = [word for word in words if word.isalpha() and word.islower()
-                   and (word.isascii() or unicodedata.is_normalized("NFC", word))]
-        line = self.lines.encode(" ".join(letters), add_special_tokens=False)
-        number = np.array(line.word_ids, np.int64)
-        if len(letters) != (number[-1] + 1 if len(number) else 0):
-            letters = []
-        data = np.array(line.ids, "<u4").tobytes()
-        ends = (4 * np.searchsorted(number, np.arange(len(letters)), "right")).tolist()
-        ids = {word: data[start:end] for word, start, end in zip(letters, [0, *ends], ends)}
-        others = list(words.difference(ids))
-        ids.update(zip(others, self._encode_all(others), strict=True))
+        """Ids of each word, and of the words of letters that some are with marks at their end."""
+        cores = {}
+        if self.merges:
+            cores = {word: core for word in words if letter_words.is_letters(core := word.rstrip(letter_words.MARKS))}
+        ids = self.merges.encode(list(set(cores.values()).difference(self.known))) if cores else {}
+        closed = {word: core for word, core in cores.items() if len(word) > len(core)}
+        marks = list({word[len(core):] for word, core in closed.items()})
+        others = list(words.difference(cores))
+        whole = dict(zip(marks + others, self._encode_all(marks + others), strict=True))
+        ids.update((word, (ids.get(core) or self.known[core]) + whole[word[len(core):]]) for word, core in closed.items())
+        ids.update((word, whole[word]) for word in others)
         return ids
 
     def _learn(self, words: set[str]) -> None:
@@ -66,13 +61,7 @@ class WordTokenizer:
             kept = self.repeated if 2 * len(self.repeated) < MAX_WORDS else words - new
             self.known = {word: self.known[word] for word in kept}
             self.repeated = set()
-        # Letters from U+0300 on, and İ, may end in a mark once they are normalised.
-        closed = [word for word in new if word[-1:] in self.closing and "0" <= word[-2:-1] < "\u0300"
-                  and word[-2].isalnum() and word[-2] != "İ"]
-        cores = {word[:-1] for word in closed}
-        self.known.update(self._encode_words(new.difference(closed) | cores.difference(self.known)))
-        for word in closed:
-            self.known[word] = self.known[word[:-1]] + self.closing[word[-1]]
+        self.known.update(self._encode_words(new))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit bytes."""

@@ -65,6 +65,19 @@ def test_word_ids_stay_right_when_words_are_forgotten(monkeypatch):
         assert len(ours.known) <= 600
 
 
+def test_words_of_letters_merge_without_the_library(monkeypatch):
+    ours, library = WordTokenizer(read_definition(WORDS)), Tokenizer.from_file(WORDS)
+    pick = random.Random(3)
+    # Made-up words, some with marks at their end.
+    words = {"".join(pick.choices(letters, k=pick.randint(1, 14))) + pick.choice(["", "", ",", "...", "'", "$%&"])
+             for letters in ("aeinrst", "ab", "éèüñaeßœ", "αβγός", "жийка") for _ in range(800)} | {"the" * 10 + "re", "a" * 32}
+    given, encode = [], ours._encode_all
+    monkeypatch.setattr(ours, "_encode_all", lambda some: given.extend(some) or encode(some))
+    for word, ids in zip(words, ours.encode(list(words)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+    assert not any(char.isalpha() for word in given for char in word)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_holds_every_piece_in_few_sequences(seed):
     pick = random.Random(seed)
