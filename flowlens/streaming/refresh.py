@@ -33,6 +33,26 @@ CYCLE_SCHEMA = T.StructType([
 ])
 
 
+#: Bytes of stored flows that one task reads at most.
+READ_BYTES = 16 << 20
+
+
+def small_reads(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that reads files in parts of ``READ_BYTES`` at most.
+
+    Before a shuffle, a task keeps totals for all groups of the flows that it reads.
+    Where few flows share a group, these take many times the room of the stored flows,
+    so the part that a task reads bounds its memory.
+    """
+    session, size = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    given = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size))
+    session.conf.set(size, min(given, READ_BYTES))
+    return session
+
+
 def refresh_pages(spark: SparkSession, flows: DataFrame, pages: Mapping[str, Mapping[str, Analysis]], as_of,
                   output: str, cycle: int) -> list[tuple]:
     """Run every analysis of every page at ``as_of``; write each result and return
@@ -59,7 +79,7 @@ def _writer(spark: SparkSession, tables_dir: str, pages: Mapping[str, Mapping[st
             return
         newest = datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
         # Re-listed every cycle, so files stored since the last cycle are included.
-        stored = load_flows(spark, tables_dir)
+        stored = load_flows(small_reads(spark), tables_dir)
         rows = refresh_pages(spark, stored, pages, newest, run.output, batch_id)
         spark.createDataFrame(rows, CYCLE_SCHEMA).write.mode("overwrite").parquet(f"{cycles}/batch={batch_id}")
 
