Flood incidents: count sources only for services with enough flows

Symptom: ddos_incidents shuffled seven times as much as it read, mostly for services that get a handful of flows.
Evidence: five shuffles each moved all flows by service: the distinct sources, their previous minute, the window steps and twice the join with incidents. Over 0.08 GB, 589 MB were written and 685 MB read.
Fix: flows are first counted by service and quarter of an hour. Only services that can reach the threshold go on, and flows meet incidents by a broadcast as long as these are few rows, else by a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1085 -> 393 s, shuffle 6.31 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.76 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 604 -> 202 MB; at 6 GB of input CPU 4968 -> 1200 s, shuffle 38.22 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 10.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 949 -> 537 MB; with hot keys, at 1 GB of input CPU 1093 -> 373 s, shuffle 6.32 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.75 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 604 -> 202 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.lookups import with_provider
+from flowlens.operators.joins import stored_selection
 
 SERVICE = ("DstAddr", "DstPort")
 #: Length of the sliding windows, which start every minute.
@@ -17,6 +18,17 @@ def minute_number(column: str = "TimeReceived"):
     return F.floor(F.unix_micros(column) / F.lit(60_000_000)).cast("long")
 
 
+def busy_services(flows: DataFrame, min_sources: int, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """All services that can have more than ``min_sources`` sources in a sliding window.
+
+    A window touches at most two of the blocks of its length that follow each other, so
+    one of these holds more than half as many flows as the window has sources.
+    """
+    block = F.floor(minute_number() / window_minutes).alias("block")
+    return (flows.groupBy(*SERVICE, block).agg(F.count("*").alias("flows"))
+            .where(F.col("flows") * 2 > min_sources).select(*SERVICE).distinct())
+
+
 def source_counts(flows: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Exact distinct sources per service in every sliding window.
 
@@ -41,9 +53,13 @@ def source_counts(flows: DataFrame, window_minutes: int = WINDOW_MINUTES) -> Dat
 def ddos_incidents(flows: DataFrame, asn_names: DataFrame, min_sources: int = 100) -> DataFrame:
     """One row per flood: windows with more than ``min_sources`` sources that overlap or
     touch are one incident, measured over all flows of the service from its start to
-    its end.  ``top_asn`` is the known source AS with most bytes."""
+    its end.  ``top_asn`` is the known source AS with most bytes.
+
+    Sources are counted only for services with enough flows for a flood, and only the
+    flows of floods are summed."""
     in_order = Window.partitionBy(*SERVICE).orderBy("start")
-    hot = (source_counts(flows).where(F.col("sources") > min_sources)
+    busy = flows.join(stored_selection(busy_services(flows, min_sources)), list(SERVICE), "left_semi")
+    hot = (source_counts(busy).where(F.col("sources") > min_sources)
            .withColumn("end", F.col("until") + (WINDOW_MINUTES - 1)))
     begins = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True)).cast("int")
     incidents = (hot.withColumn("begins", begins).withColumn("number", F.sum("begins").over(in_order))
@@ -52,7 +68,7 @@ def ddos_incidents(flows: DataFrame, asn_names: DataFrame, min_sources: int = 10
                  .drop("number"))
     incident = [*SERVICE, "first", "end", "peak_sources"]
     rows = (flows.select(*SERVICE, minute_number().alias("minute"), "SrcAddr", "SrcAS", "Bytes", "Packets")
-            .join(incidents, list(SERVICE)).where("minute >= first AND minute < end"))
+            .join(stored_selection(incidents), list(SERVICE)).where("minute >= first AND minute < end"))
     parts = rows.groupBy(*incident, "SrcAddr", "SrcAS").agg(
         F.count("*").alias("flows"), F.sum("Bytes").alias("bytes"), F.sum("Packets").alias("packets"))
     totals = parts.groupBy(*incident).agg(
