Flood incidents: count flows by a hash of their service

Symptom: ddos_incidents still shuffled nearly as much as it read.
Evidence: 48 of 70 MB were the counts of flows by service and quarter of an hour, which carried every service's address as text.
Fix: these counts only choose the services to look at, so they are kept by a hash of the service. Services that share a hash let one more through and change no result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1085 -> 393 s, shuffle 6.31 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.76 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 604 -> 202 MB; at 6 GB of input CPU 4968 -> 1200 s, shuffle 38.22 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 10.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 949 -> 537 MB; with hot keys, at 1 GB of input CPU 1093 -> 373 s, shuffle 6.32 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.75 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 604 -> 202 MB.

@@ -19,14 +19,15 @@ def minute_number(column: str = "TimeReceived"):
 
 
 def busy_services(flows: DataFrame, min_sources: int, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """All services that can have more than ``min_sources`` sources in a sliding window.
+    """Hashes of all services that can have more than ``min_sources`` sources in a sliding window.
 
     A window touches at most two of the blocks of its length that follow each other, so
-    one of these holds more than half as many flows as the window has sources.
+    one of these holds more than half as many flows as the window has sources.  Services
+    that share a hash are counted together, which can only let one more through.
     """
     block = F.floor(minute_number() / window_minutes).alias("block")
-    return (flows.groupBy(*SERVICE, block).agg(F.count("*").alias("flows"))
-            .where(F.col("flows") * 2 > min_sources).select(*SERVICE).distinct())
+    return (flows.groupBy(F.xxhash64(*SERVICE).alias("service"), block).agg(F.count("*").alias("flows"))
+            .where(F.col("flows") * 2 > min_sources).select("service").distinct())
 
 
 def source_counts(flows: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -58,7 +59,7 @@ def ddos_incidents(flows: DataFrame, asn_names: DataFrame, min_sources: int = 10
     Sources are counted only for services with enough flows for a flood, and only the
     flows of floods are summed."""
     in_order = Window.partitionBy(*SERVICE).orderBy("start")
-    busy = flows.join(stored_selection(busy_services(flows, min_sources)), list(SERVICE), "left_semi")
+    busy = flows.join(stored_selection(busy_services(flows, min_sources)), F.xxhash64(*SERVICE) == F.col("service"), "left_semi")
     hot = (source_counts(busy).where(F.col("sources") > min_sources)
            .withColumn("end", F.col("until") + (WINDOW_MINUTES - 1)))
     begins = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True)).cast("int")
