Source networks: sum flows by network before they are shuffled

Symptom: ddos_source_networks shuffled eight times as much as it read.
Evidence: besides the search for incidents, all flows were shuffled by minute to keep those during floods, again by service to meet the incidents, and then by network for every minute. Over 0.08 GB, 633 MB were written and read.
Fix: flows meet the flood minutes and the incidents by broadcasts as long as these are few rows, and get their network where they are read. Traffic outside an attack has one total for a network while the same floods go on, instead of one for every service, source and minute.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1628 -> 668 s, shuffle 7.04 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.49 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 604 -> 202 MB; at 6 GB of input CPU 6066 -> 2449 s, shuffle 42.34 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 9.00 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1346 -> 767 s, shuffle 7.07 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.48 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 202 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.session import shared_dir
 
 #: Rows that are sent to every executor, at most: some megabytes.
-BROADCAST_ROWS = 50_000
+BROADCAST_ROWS = 100_000
 
 
 def stored_selection(rows: DataFrame) -> DataFrame:

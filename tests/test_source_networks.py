@@ -1,6 +1,61 @@
 """Networks behind a made-up flood, against plain counting."""
 
-from flowlens.plans.networks import ddos_source_networks
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from flowlens.operators import joins
+from flowlens.operators.prefix_index import PrefixLookup
+from flowlens.plans.incidents import ddos_incidents
+from flowlens.plans.networks import ddos_source_networks, network_totals
+
+PREFIXES = [("10.0.0.0", 24, 1), ("10.0.1.0", 24, 2)]
+
+
+def overlapping_floods(spark):
+    """Made-up floods of four sources on three services, two at the same time, with other
+    traffic in every minute; some values are missing."""
+    rows = [(f"10.0.{i % 2}.{i}", service, 80, minute, 10 + i) for service, start in (("a", 100), ("b", 110), ("c", 200))
+            for minute in (start, start + 9) for i in range(4)]
+    rows += [(f"10.0.{i % 2}.9", "quiet", i, minute, 5) for minute in range(60, 260) for i in range(2)]
+    rows += [(None, "a", 80, 101, 3), ("192.0.2.1", "a", 80, 101, None), ("10.0.0.1", None, 80, 101, 4), ("10.0.0.1", "a", None, 101, 4),
+             ("10.0.0.1", "a", 80, None, 4), ("10.0.0.1", "a", 80, 150, 4)]
+    flows = spark.createDataFrame(rows + rows[:3], "SrcAddr string, DstAddr string, DstPort int, minute long, Bytes long").selectExpr(
+        "*", "timestamp_seconds(minute * 60) AS TimeReceived", "1L AS Packets", "0L AS SrcAS")
+    names = spark.createDataFrame([], "asn long, provider string, source string, list_pos int")
+    return flows, names, spark.createDataFrame(PREFIXES, "network string, prefix_len int, asn long")
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_overlapping_floods_equal_plain_counting(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    flows, names, prefixes = overlapping_floods(spark)
+    floods = ddos_incidents(flows, names, 3).selectExpr(
+        "DstAddr", "DstPort", "unix_seconds(incident_start) DIV 60", "unix_seconds(incident_end) DIV 60").collect()
+    assert len(floods) == 3
+    expected = {}
+    for address, port, start, end in floods:
+        attack, other = defaultdict(list), defaultdict(list)
+        for r in flows.where(F.col("minute").between(start, end - 1)).collect():
+            network = next((n for n, _, _ in PREFIXES if (r.SrcAddr or "").startswith(n[:-1])), "")
+            (attack if (r.DstAddr, r.DstPort) == (address, port) else other)[network].append(r)
+        for network, hits in attack.items():
+            size = [r.Bytes for r in hits if r.Bytes is not None]
+            expected[address, network] = (len({r.SrcAddr for r in hits} - {None}), len(hits), sum(size), len(other[network]),
+                                          sum(r.Bytes for r in other[network]))
+    got = ddos_source_networks(flows, names, prefixes, 3).collect()
+    assert {(r.DstAddr, r.network): (r.sources, r.flows, r.bytes, r.other_flows, r.other_bytes) for r in got} == expected
+    assert len(got) == len(expected)
+
+
+def test_one_total_for_a_network_while_the_same_floods_go_on(spark):
+    flows, names, prefixes = overlapping_floods(spark)
+    floods = ddos_incidents(flows, names, 3).select("DstAddr", "DstPort", "incident_start", "incident_end")
+    lookup = PrefixLookup(prefixes.withColumns({"text": F.col("network"), "bits": F.col("prefix_len")}), ["text", "bits", "asn"])
+    other = network_totals(flows, floods, lookup).where("incident_start IS NULL AND network <> ''").groupBy("network").count().collect()
+    # One flood alone, two together, the second alone, and the third: four totals instead of one for every minute.
+    assert {r.network: r["count"] for r in other} == {"10.0.0.0": 4, "10.0.1.0": 4}
 
 
 def test_attack_and_other_traffic_by_network(spark):
