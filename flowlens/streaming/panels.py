@@ -8,6 +8,7 @@ hours and, where a range begins or ends within an hour, of that hour's minutes.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,13 +62,13 @@ def panel_totals(flows: DataFrame) -> DataFrame:
     return minutes.unionByName(_summed(hours, KEYS))
 
 
-def _panel_items() -> Column:
-    """The items of all panels that a stored total counts for."""
+def _panel_items(totals: DataFrame, panel: str, sums: list[Column]) -> DataFrame:
+    """``sums`` over the stored totals for each item of a panel."""
+    used = PANELS[panel][0]
     shown = {"geo_share": known_text("SrcCountry"), "top_port_services": F.col("DstPort") > 0, "suspicious_flows": ~F.col("quic")}
-    return F.array_compact(F.array(*(
-        F.when(shown.get(panel, F.lit(True)), F.struct(F.lit(panel).alias("panel"), *(
-            (F.col(name) if name in used else F.lit(None)).cast(kind).alias(name) for name, kind in ITEM.items())))
-        for panel, (used, _, _) in PANELS.items())))
+    items = totals.where(shown.get(panel, F.lit(True))).groupBy(*used).agg(*sums)
+    return items.select(F.lit(panel).alias("panel"), *((F.col(name) if name in used else F.lit(None)).cast(kind).alias(name) for name, kind in ITEM.items()),
+                        *(name for name in items.columns if name not in used))
 
 
 def range_panels(totals: DataFrame, as_of: datetime) -> DataFrame:
@@ -77,12 +78,11 @@ def range_panels(totals: DataFrame, as_of: datetime) -> DataFrame:
     cut = [-(-border // 3600) * 3600 for border in borders if border % 3600]
     in_cut_hour = (F.ceil(F.col("until") / 3600) * 3600).isin(cut) if cut else F.lit(False)
     used = totals.where((F.col("until") > borders[-1]) & (F.col("until") <= end) & (F.col("grain") == F.when(in_cut_hour, 60).otherwise(3600)))
-    # One shuffle sums each item for all ranges and directions at once.
+    # Each item is summed for all ranges and directions at once, but each panel by tasks of its own, which hold only its items.
     tiles = [(hours, side, (F.col("until") > border) & (F.lit(True) if side == "both" else F.col(side)))
              for hours, border in zip(RANGES, borders[1:]) for side in SIDES]
     sums = [F.sum(F.when(counts, F.col(name))).alias(f"{name}_{hours}_{side}") for hours, side, counts in tiles for name in ("flows", "bytes")]
-    items = (used.select("until", "input", "output", "flows", "bytes", F.explode(_panel_items()).alias("item"))
-             .select("*", "item.*").groupBy("panel", *ITEM).agg(*sums)
+    items = (reduce(DataFrame.unionByName, (_panel_items(used, panel, sums) for panel in PANELS))
              .select("panel", *ITEM, F.inline(F.array(*(
                  F.struct(F.lit(hours).alias("hours"), F.lit(side).alias("direction"), F.col(f"flows_{hours}_{side}").alias("flows"),
                           F.col(f"bytes_{hours}_{side}").alias("bytes")) for hours, side, _ in tiles))))

@@ -1,13 +1,15 @@
 """The stored panels equal the panels computed from all flows, however these arrive."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.functions.time import as_instant
 from flowlens.plans import overview
-from flowlens.streaming.panels import run_range_panels
+from flowlens.streaming.panels import panel_totals, range_panels, run_range_panels
 from flowlens.streaming.runner import StreamRun
 
 
@@ -50,3 +52,20 @@ def test_one_total_serves_all_panels(spark, small_dir):
     flows = spark.read.parquet(os.path.join(small_dir, "flow_records.parquet")).count()
     # One row by minute and one by hour at most.
     assert 0 < spark.read.parquet(f"{run.base}/totals").count() <= 2 * flows
+
+
+def test_each_panel_is_summed_apart_and_keeps_missing_values(spark):
+    # Made-up flows; some lack an address, a country, a port or a protocol.
+    rows = [("a", "b", "BR", 53, 17, 5), ("a", "b", "BR", 53, 17, 5), (None, "b", None, None, 6, 7), ("a", None, "", 0, None, None)]
+    flows = spark.createDataFrame(rows, "SrcAddr string, DstAddr string, SrcCountry string, DstPort int, Proto int, Bytes long").selectExpr(
+        "*", "443 AS SrcPort", "timestamp_seconds(1704671999) AS TimeReceived", "'external' AS InIfBoundary", "CAST(NULL AS string) AS OutIfBoundary")
+    panels = range_panels(panel_totals(flows), as_instant("2024-01-08 00:00:00"))
+    found = panels.where("hours = 6 AND direction = 'input'").orderBy("panel", "rank").collect()
+    assert [(r.panel, r["item"], r.flows, r.bytes) for r in found] == [
+        ("geo_share", "BR", 2, 10), ("top_port_services", "53 17", 2, 10), ("top_protocols", "17", 2, 10), ("top_protocols", "", 1, None),
+        ("top_protocols", "6", 1, 7), ("top_talkers", "a b", 2, 10), ("top_talkers", "b", 1, 7), ("top_talkers", "a", 1, None),
+        ("traffic_timeline", "2024-01-07 23:00", 4, 17)]
+    assert panels.where("direction = 'output'").isEmpty()
+    # No task holds the items of all panels.
+    plan = panels._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(SrcAddr#\d+, DstAddr#\d+, \d+\)", plan)
