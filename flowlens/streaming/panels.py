@@ -58,7 +58,8 @@ def panel_totals(flows: DataFrame) -> DataFrame:
                         is_quic().alias("quic"),
                         F.lit(1).cast("long").alias("flows"), F.col("Bytes").alias("bytes"))
     minutes = _summed(rows, KEYS[1:]).withColumn("grain", F.lit(60))
-    hours = minutes.withColumns({"grain": F.lit(3600), "until": F.ceil(F.col("until") / 3600) * 3600})
+    # Few flows share a total by minute, so shuffling these totals again would cost as much as summing the flows by hour.
+    hours = rows.withColumns({"grain": F.lit(3600), "until": F.ceil(F.col("until") / 3600) * 3600})
     return minutes.unionByName(_summed(hours, KEYS))
 
 

@@ -69,3 +69,10 @@ def test_each_panel_is_summed_apart_and_keeps_missing_values(spark):
     # No task holds the items of all panels.
     plan = panels._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(SrcAddr#\d+, DstAddr#\d+, \d+\)", plan)
+
+
+def test_flows_are_shuffled_once_for_each_grain(spark, small_dir):
+    totals = panel_totals(spark.read.parquet(os.path.join(small_dir, "flow_records.parquet")))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    sums = totals.groupBy("grain").agg(F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes")).orderBy("grain").collect()
+    assert [r.grain for r in sums] == [60, 3600] and sums[0][1:] == sums[1][1:]
